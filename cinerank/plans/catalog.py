@@ -273,3 +273,133 @@ def parquet_scan_job(spark: SparkSession, data_dir: str, table: str = "ratings")
     """A Parquet table with its stored schema, nothing cast or dropped."""
     return read_table(spark, data_dir, table, declared=False)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over views named after the tables, stating what the jobs above return
+# with their default parameters. Title and year fragments follow the span rule.
+
+_SPAN = r"'(?s)^(.*)\((?:\d{4}-)?(\d{4})\) *$'"
+_SPAN_YEAR = f"CAST(NULLIF(regexp_extract(title, {_SPAN}, 2), '') AS INTEGER)"
+_SPAN_TITLE = f"CASE WHEN regexp_extract(title, {_SPAN}, 2) <> '' THEN trim(regexp_extract(title, {_SPAN}, 1), ' ') ELSE title END"
+_SUFFIX = r"'(?s)^(.+)\((\d{4})\)$'"
+_SUFFIX_YEAR = f"CAST(NULLIF(regexp_extract(title, {_SUFFIX}, 2), '') AS INTEGER)"
+_SUFFIX_TITLE = f"CASE WHEN regexp_extract(title, {_SUFFIX}, 2) <> '' THEN trim(regexp_extract(title, {_SUFFIX}, 1), ' ') ELSE title END"
+_PARSED = f"SELECT movieId, {_SPAN_TITLE} AS title, {_SPAN_YEAR} AS year, genres FROM movies"
+_TOKENS = "SELECT m.*, unnest(string_split(genres, '|')) AS genre FROM movies m"
+
+TITLE_YEAR_STRIP_ALL_SQL = rf"""
+SELECT movieId, title AS raw_title,
+  CASE WHEN regexp_extract(title, {_SUFFIX}, 2) <> ''
+       THEN trim(regexp_replace(title, '\(\d{{4}}\)', '', 'g'), ' ') ELSE title END AS title,
+  {_SUFFIX_YEAR} AS year
+FROM movies"""
+
+TITLE_YEAR_SUFFIX_SQL = f"SELECT movieId, title AS raw_title, {_SUFFIX_TITLE} AS title, {_SUFFIX_YEAR} AS year FROM movies"
+
+TITLE_YEAR_STRICT_SQL = r"""
+SELECT movieId, title AS raw_title,
+  CASE WHEN regexp_extract(title, '(?s)^(.+) \((\d{4})\)$', 2) <> ''
+       THEN regexp_extract(title, '(?s)^(.+) \((\d{4})\)$', 1) END AS title,
+  CAST(NULLIF(regexp_extract(title, '(?s)^(.+) \((\d{4})\)$', 2), '') AS INTEGER) AS year
+FROM movies"""
+
+TITLE_YEAR_SPAN_SQL = f"SELECT movieId, title AS raw_title, {_SPAN_TITLE} AS title, {_SPAN_YEAR} AS year FROM movies"
+
+TITLE_YEAR_LAST_SQL = r"""
+SELECT movieId, title AS raw_title,
+  trim(replace(CASE WHEN y <> '' THEN replace(title, '(' || y || ')', '') ELSE title END, '"', ''), ' ') AS title,
+  CAST(NULLIF(y, '') AS INTEGER) AS year
+FROM (SELECT *, regexp_extract(title, '(?s)^.*\((\d{4})\)', 1) AS y FROM movies)"""
+
+TITLE_YEAR_TRUNCATE_SQL = r"""
+SELECT movieId, title AS raw_title,
+  regexp_extract(title, '(?s)^(.+) \((\d{4})\)', 1) AS title,
+  CAST(NULLIF(regexp_extract(title, '(?s)^(.+) \((\d{4})\)', 2), '') AS INTEGER) AS year
+FROM movies"""
+
+YEAR_FROM_1995_SQL = f"SELECT * FROM ({_PARSED}) WHERE year >= 1995"
+YEAR_TO_1960_SQL = f"SELECT * FROM ({_PARSED}) WHERE year <= 1960 OR year IS NULL"
+YEAR_BETWEEN_1990_2000_SQL = f"SELECT * FROM ({_PARSED}) WHERE year BETWEEN 1990 AND 2000"
+YEAR_CLAMPED_1895_2024_SQL = f"SELECT movieId, title, year FROM ({_PARSED}) WHERE year BETWEEN 1895 AND 2024"
+
+TITLE_SEARCH_SQL = f"SELECT movieId, title, year FROM ({_PARSED}) WHERE regexp_matches(title, 'Moon|Fire [A-Z]')"
+TITLE_SEARCH_NOCASE_SQL = f"SELECT movieId, title, year FROM ({_PARSED}) WHERE regexp_matches(title, '(?i)(?:moon|ле|LÁ)')"
+TITLE_PREFIX_SQL = (
+    f"SELECT movieId, {_SUFFIX_TITLE} AS title, {_SUFFIX_YEAR} AS year FROM movies "
+    f"WHERE regexp_matches({_SUFFIX_TITLE}, '^(?:Ka|Lo|Night)')"
+)
+TITLE_LEADING_WORD_SQL = (
+    f"SELECT movieId, title, year FROM ({_PARSED}) "
+    r"WHERE regexp_matches(title, '^(?:Ka|Night|Blue)(?:[^\pL\pN\pM_]|$)')"
+)
+
+GENRES_OVERLAP_SQL = (
+    "SELECT movieId, title, genres FROM movies "
+    "WHERE list_has_any(string_split(genres, '|'), ['Western', 'Film-Noir'])"
+)
+GENRES_EQUAL_SQL = "SELECT movieId, title, genres FROM movies WHERE string_split(genres, '|') = ['Comedy', 'Drama']"
+GENRE_IN_SQL = f"SELECT movieId, title, genre FROM ({_TOKENS}) WHERE genre IN ('Drama', 'Comedy')"
+GENRE_REGEX_SQL = f"""
+SELECT 'search' AS mode, movieId, genre FROM ({_TOKENS}) WHERE regexp_matches(genre, 'Dr|rom')
+UNION ALL
+SELECT 'search_nocase', movieId, genre FROM ({_TOKENS}) WHERE regexp_matches(genre, '(?i)(?:Dr|rom)')
+UNION ALL
+SELECT 'prefix', movieId, genre FROM ({_TOKENS}) WHERE regexp_matches(genre, '^(?:Dr|rom)')"""
+
+OPTIONAL_FILTERS_2010_SQL = f"""
+SELECT movieId, title, year, unnest(list_distinct(string_split(genres, '|'))) AS genre
+FROM ({_PARSED}) WHERE year >= 2010"""
+
+DROP_INCOMPLETE_SQL = f"""
+SELECT movieId, title, year, genre FROM (
+  SELECT movieId, title, year,
+         unnest(CASE WHEN genres IS NULL THEN [NULL] ELSE string_split(genres, '|') END) AS genre
+  FROM ({_PARSED}))
+WHERE year IS NOT NULL AND genre IS NOT NULL AND trim(genre, ' ') <> '' AND genre <> '(no genres listed)'"""
+
+SPLIT_GENRES_SQL = "SELECT movieId, genres, string_split(genres, '|') AS genre_list FROM movies"
+EXPLODE_GENRES_SQL = f"SELECT movieId, title, genre FROM ({_TOKENS})"
+GENRE_TOKEN_AT_2_SQL = """
+SELECT movieId, CAST(length(genres) - length(replace(genres, '|', '')) + 1 AS INTEGER) AS token_count,
+       coalesce(string_split(genres, '|')[2], '') AS token
+FROM movies WHERE genres IS NOT NULL"""
+JOIN_TOKEN_POSITIONS_5_SQL = """
+SELECT movieId, CAST(n AS INTEGER) AS n, string_split(genres, '|')[n] AS genre
+FROM movies, range(1, 6) r(n)
+WHERE genres IS NOT NULL AND n <= len(string_split(genres, '|'))"""
+DISTINCT_ROWS_SQL = f"SELECT DISTINCT movieId, title, year, unnest(string_split(genres, '|')) AS genre FROM ({_PARSED})"
+
+AVG_RATING_SQL = "SELECT movieId, avg(rating) AS rating FROM ratings GROUP BY movieId"
+RATING_SUM_COUNT_SQL = """
+SELECT movieId, sum(rating) AS rating_sum, count(rating) AS rating_count, sum(rating) / count(rating) AS rating
+FROM ratings GROUP BY movieId HAVING count(rating) > 0"""
+AVG_RATING_ROUNDED_SQL = """
+SELECT movieId, CAST(printf('%.1f', avg(rating)) AS DOUBLE) AS rating
+FROM ratings GROUP BY movieId HAVING count(rating) > 0"""
+JOIN_AVG_RATING_SQL = """
+SELECT DISTINCT m.movieId, m.title, m.genres, r.rating
+FROM movies m JOIN (SELECT movieId, avg(rating) AS rating FROM ratings GROUP BY movieId HAVING count(rating) > 0) r
+  USING (movieId)"""
+JOIN_RAW_RATINGS_SQL = """
+SELECT r.userId, r.movieId, p.genre, r.rating, r.timestamp
+FROM ratings r JOIN (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre FROM movies) p USING (movieId)"""
+AVG_BY_TITLE_SQL = f"""
+SELECT e.genre, e.title, e.year, sum(s.rating_sum) / sum(s.rating_count) AS rate
+FROM (SELECT DISTINCT movieId, title, year, unnest(string_split(genres, '|')) AS genre FROM ({_PARSED})) e
+JOIN (SELECT movieId, sum(rating) AS rating_sum, count(rating) AS rating_count FROM ratings
+      GROUP BY movieId HAVING count(rating) > 0) s USING (movieId)
+GROUP BY e.genre, e.title, e.year"""
+COLLECT_BY_GENRE_SQL = f"""
+SELECT genre, list({{'title': title, 'year': year}} ORDER BY title NULLS FIRST, year NULLS FIRST) AS movies
+FROM (SELECT title, year, unnest(string_split(genres, '|')) AS genre FROM ({_PARSED}))
+GROUP BY genre"""
+
+ROW_COUNT_SQL = """
+SELECT 'movies' AS table_name, count(*) AS records FROM movies
+UNION ALL SELECT 'ratings', count(*) FROM ratings
+UNION ALL SELECT 'movie_lines', count(*) FROM movie_lines
+UNION ALL SELECT 'rating_lines', count(*) FROM rating_lines
+UNION ALL SELECT 'contact_sheet', count(*) FROM contact_sheet"""
+UNION_ALL_SQL = "SELECT * FROM ratings WHERE rating = 5.0 UNION ALL SELECT * FROM ratings WHERE movieId = 59"
+PARQUET_SCAN_SQL = "SELECT * FROM ratings"

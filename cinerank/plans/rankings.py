@@ -286,3 +286,109 @@ def top_movies_nested_files(
     sinks.write_grouped_text(flat, out, mode="overwrite")
     back = sinks.read_grouped_text(spark, out)
     return back.select("genre", sinks.parse_grouped_line(F.col("line"), NESTED_ELEMENT).alias("movies"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Statements over views ``movies`` and ``ratings`` stating what the jobs above return
+# with their default parameters.
+
+_SPAN = r"'(?s)^(.*)\((?:\d{4}-)?(\d{4})\) *$'"
+_ENTRIES = rf"""
+  SELECT DISTINCT movieId, title, year, genre FROM (
+    SELECT movieId, trim(regexp_extract(title, {_SPAN}, 1), ' ') AS title,
+           CAST(NULLIF(regexp_extract(title, {_SPAN}, 2), '') AS INTEGER) AS year,
+           unnest(string_split(genres, '|')) AS genre
+    FROM movies)
+  WHERE year IS NOT NULL AND trim(genre, ' ') <> '' AND genre <> '(no genres listed)'"""
+_MEANS = "SELECT movieId, avg(rating) AS rating FROM ratings GROUP BY movieId HAVING count(rating) > 0"
+_RATED = f"SELECT * FROM ({_ENTRIES}) JOIN ({_MEANS}) USING (movieId)"
+
+RANK_BY_RATING_SQL = f"""
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY rating DESC, year DESC, title, movieId) AS INTEGER) AS rn,
+       movieId, title, year, rating
+FROM ({_RATED})"""
+
+RANK_BY_TITLE_SQL = f"""
+SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY title DESC, year DESC, movieId) AS INTEGER) AS rn,
+       movieId, title, year, rating
+FROM ({_RATED})"""
+
+TOP_3_PER_GENRE_SQL = f"""
+SELECT * FROM (
+  SELECT genre, CAST(row_number() OVER (PARTITION BY genre ORDER BY rating DESC, year DESC, title, movieId) AS INTEGER) AS rank,
+         movieId, title, year, rating
+  FROM ({_RATED}))
+WHERE rank <= 3"""
+
+TOP_5_NESTED_SQL = f"""
+SELECT genre, list({{'title': title, 'year': year, 'rating': rating}} ORDER BY rating DESC, year DESC, title DESC) AS movies
+FROM (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY rating DESC, year DESC, title DESC, movieId) AS rn
+      FROM ({_RATED}))
+WHERE rn <= 5 GROUP BY genre"""
+
+TOP_20_GLOBAL_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rating DESC, year DESC, title, genre, movieId) AS INTEGER) AS position,
+       genre, movieId, title, year, rating
+FROM ({_RATED}) ORDER BY position LIMIT 20"""
+
+SORT_BY_RATING_SQL = rf"""
+SELECT row_number() OVER (ORDER BY rating DESC, year DESC NULLS LAST, title ASC NULLS FIRST, movieId) AS position,
+       movieId, title, year, rating
+FROM (SELECT DISTINCT movieId,
+        CASE WHEN regexp_extract(title, {_SPAN}, 2) <> '' THEN trim(regexp_extract(title, {_SPAN}, 1), ' ') ELSE title END AS title,
+        CAST(NULLIF(regexp_extract(title, {_SPAN}, 2), '') AS INTEGER) AS year
+      FROM movies) JOIN ({_MEANS}) USING (movieId)"""
+
+_FLAGSHIP = f"""
+SELECT genre, CAST(rn AS INTEGER) AS rank, title, year, rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY rating DESC, year DESC, title, movieId) AS rn
+  FROM ({_RATED}) WHERE year BETWEEN 1980 AND 2015)
+WHERE rn <= 10"""
+
+SORT_BY_GENRE_RANK_SQL = f"""
+SELECT row_number() OVER (ORDER BY genre, rank) AS position, genre, rank, title, year, rating
+FROM ({_FLAGSHIP})"""
+
+SORT_BY_REQUEST_DRAMA_WESTERN_DRAMA_SQL = f"""
+SELECT CAST(q.position AS INTEGER) AS position, CAST(t.rn AS INTEGER) AS rank, t.genre, t.movieId, t.title, t.year, t.rating
+FROM (SELECT *, row_number() OVER (PARTITION BY genre ORDER BY rating DESC, year DESC, title, movieId) AS rn
+      FROM ({_RATED})) t
+JOIN (VALUES (1, 'Drama'), (2, 'Western'), (3, 'Drama')) q(position, genre) ON t.genre = q.genre
+WHERE t.rn <= 3"""
+
+TOP_MOVIES_ROUNDED_DRAMA_COMEDY_SQL = r"""
+WITH parsed AS (
+  SELECT movieId,
+         trim(regexp_replace(title, '\(\d{4}\)', '', 'g'), ' ') AS title,
+         CAST(regexp_extract(title, '(?s)^(.+)\((\d{4})\)$', 2) AS INTEGER) AS year,
+         genres
+  FROM movies WHERE regexp_extract(title, '(?s)^(.+)\((\d{4})\)$', 2) <> ''),
+entries AS (
+  SELECT DISTINCT movieId, title, year, genre
+  FROM (SELECT movieId, title, year, unnest(string_split(genres, '|')) AS genre FROM parsed)
+  WHERE year BETWEEN 1990 AND 2000),
+means AS (SELECT movieId, CAST(printf('%.1f', avg(rating)) AS DOUBLE) AS rating
+          FROM ratings GROUP BY movieId HAVING count(rating) > 0),
+ranked AS (
+  SELECT e.*, m.rating,
+         row_number() OVER (PARTITION BY genre ORDER BY m.rating DESC, year DESC, title, movieId) AS rn
+  FROM entries e JOIN means m USING (movieId))
+SELECT CAST(q.position AS INTEGER) AS position, r.genre, CAST(r.rn AS INTEGER) AS rank, r.title, r.year, r.rating
+FROM ranked r JOIN (VALUES (1, 'Drama'), (2, 'Comedy')) q(position, genre) ON r.genre = q.genre
+WHERE r.rn <= 5"""
+
+TOP_MOVIES_POOLED_COMEDY_DRAMA_SQL = r"""
+WITH parsed AS (
+  SELECT movieId, y,
+         trim(replace(CASE WHEN y <> '' THEN replace(title, '(' || y || ')', '') ELSE title END, '"', ''), ' ') AS title,
+         genres
+  FROM (SELECT *, regexp_extract(title, '(?s)^.*\((\d{4})\)', 1) AS y FROM movies)),
+entries AS (
+  SELECT DISTINCT movieId, title, CAST(NULLIF(y, '') AS INTEGER) AS year, unnest(string_split(genres, '|')) AS genre
+  FROM parsed),
+kept AS (SELECT * FROM entries WHERE year BETWEEN 1990 AND 2000 AND genre IN ('Comedy', 'Drama')),
+sums AS (SELECT movieId, sum(rating) AS s, count(rating) AS c FROM ratings GROUP BY movieId HAVING count(rating) > 0),
+pooled AS (SELECT genre, title, year, sum(s) / sum(c) AS rate FROM kept JOIN sums USING (movieId) GROUP BY genre, title, year)
+SELECT genre, CAST(rn AS INTEGER) AS rank, title, year, rate FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY rate DESC, year DESC, title) AS rn FROM pooled)
+WHERE rn <= 10"""
