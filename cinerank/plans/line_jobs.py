@@ -80,3 +80,51 @@ def lines_validate_quarantine_job(spark: SparkSession, data_dir: str, output_dir
         read_table(spark, data_dir, "movie_lines"), read_table(spark, data_dir, "rating_lines"), out
     )
     return tables["checked"].select("source", "line_no", "valid")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_BODY = r"""
+  SELECT line_no, regexp_replace(line, '\r$', '') AS value FROM {table}
+  WHERE regexp_replace(line, '\r$', '') <> (SELECT regexp_replace(line, '\r$', '') FROM {table} ORDER BY line_no LIMIT 1)"""
+
+MOVIE_LINES_REGEX_SQL = r"""
+SELECT CAST(regexp_extract(value, '^(\d+),"?(.+[^"])"?,(.+)', 1) AS BIGINT) AS movieId,
+       regexp_extract(value, '^(\d+),"?(.+[^"])"?,(.+)', 2) AS title,
+       regexp_extract(value, '^(\d+),"?(.+[^"])"?,(.+)', 3) AS genres
+FROM (""" + _BODY.format(table="movie_lines") + r""")
+WHERE regexp_matches(value, '^(\d+),"?(.+[^"])"?,(.+)')"""
+
+RATING_LINES_PARSE_SQL = r"""
+SELECT CAST(split_part(value, ',', 2) AS BIGINT) AS movieId, CAST(split_part(value, ',', 3) AS DOUBLE) AS rating
+FROM (""" + _BODY.format(table="rating_lines") + r""")
+WHERE regexp_matches(split_part(value, ',', 2), '^[+-]?\d+$')
+  AND regexp_matches(split_part(value, ',', 3), '^[+-]?(\d+\.?\d*|\.\d+)$')"""
+
+MOVIE_LINES_DELIMITED_SQL = r"""
+WITH body AS (
+  SELECT replace(line, chr(13), '') AS l FROM movie_lines
+  WHERE line_no > (SELECT min(line_no) FROM movie_lines))
+SELECT CAST(split_part(l, ',', 1) AS BIGINT) AS movie_id,
+       CASE WHEN strpos(l, ',') < length(l) - length(regexp_extract(l, '[^,]*$')) THEN
+         substr(l, strpos(l, ',') + 1, length(l) - length(regexp_extract(l, '[^,]*$')) - strpos(l, ',') - 1)
+       ELSE '' END AS title,
+       regexp_extract(l, '[^,]*$') AS genres
+FROM body
+WHERE strpos(l, ',') > 0 AND regexp_matches(split_part(l, ',', 1), '^[+-]?\d+$')"""
+
+LINES_VALIDATE_QUARANTINE_SQL = r"""
+WITH m AS (
+  SELECT line_no, regexp_replace(line, '\r$', '') AS l FROM movie_lines
+  WHERE line_no > (SELECT min(line_no) FROM movie_lines)),
+r AS (
+  SELECT line_no, regexp_replace(line, '\r$', '') AS l FROM rating_lines
+  WHERE line_no > (SELECT min(line_no) FROM rating_lines))
+SELECT 'movies' AS source, line_no,
+  regexp_matches(l, '^("(?:[^"]|"")*"|[^,"][^,]*|)(,("(?:[^"]|"")*"|[^,"][^,]*|)){2}$')
+  AND regexp_matches(l, '^("?)[+-]?\d+("?),') AS valid
+FROM m
+UNION ALL
+SELECT 'ratings', line_no,
+  regexp_matches(l, '^[+-]?\d+,[+-]?\d+,(0\.5|[1-4]\.[05]|5\.0)?,[+-]?\d+$') AS valid
+FROM r"""

@@ -133,3 +133,29 @@ def sql_title_functions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     register_title_functions(spark)
     read_movies(spark, data_dir).createOrReplaceTempView("catalogue")
     return spark.sql("SELECT movieId, get_title(title) AS title, get_year(title) AS year FROM catalogue")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TOP_MOVIES_SQL_DRAMA_0_2030_SQL = r"""
+WITH parsed AS (
+  SELECT movieId, regexp_extract(title, '(?s)^(.+) \((\d{4})\)', 1) AS title,
+         CAST(NULLIF(regexp_extract(title, '(?s)^(.+) \((\d{4})\)', 2), '') AS INTEGER) AS year, genres
+  FROM movies),
+entries AS (
+  SELECT DISTINCT movieId, title, year, genre
+  FROM (SELECT movieId, title, year, unnest(string_split(genres, '|')) AS genre FROM parsed WHERE year IS NOT NULL)
+  WHERE trim(genre, ' ') <> '' AND genre <> '(no genres listed)'
+    AND regexp_matches(genre, 'Drama') AND year BETWEEN 0 AND 2030),
+means AS (SELECT movieId, avg(rating) AS rating FROM ratings GROUP BY movieId HAVING count(rating) > 0)
+SELECT genre, CAST(rn AS INTEGER) AS rank, title, year, rating FROM (
+  SELECT e.*, m.rating,
+         row_number() OVER (PARTITION BY genre ORDER BY m.rating DESC, year DESC, title, movieId) AS rn
+  FROM entries e JOIN means m USING (movieId))
+WHERE rn <= 10"""
+
+SQL_TITLE_FUNCTIONS_SQL = r"""
+SELECT movieId,
+  trim(replace(CASE WHEN y <> '' THEN replace(title, '(' || y || ')', '') ELSE title END, '"', ''), ' ') AS title,
+  CAST(NULLIF(y, '') AS INTEGER) AS year
+FROM (SELECT *, regexp_extract(title, '(?s)^.*\((\d{4})\)', 1) AS y FROM movies)"""

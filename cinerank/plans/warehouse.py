@@ -348,3 +348,27 @@ def top_movies_warehouse_files(
     serving_table = warehouse_load(spark, movies_path, ratings_path)
     return answer_request(spark, serving_table, genre_patterns, year_from, year_to, title_pattern, n, echo=echo)
 
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_RATED_MOVIE_ROWS = r"""
+  SELECT m.genres AS genre,
+         CASE WHEN regexp_extract(m.title, '(?s)^(.+) \((\d{4})\)$', 2) <> ''
+              THEN regexp_extract(m.title, '(?s)^(.+) \((\d{4})\)$', 1) END AS title,
+         CAST(NULLIF(regexp_extract(m.title, '(?s)^(.+) \((\d{4})\)$', 2), '') AS INTEGER) AS movie_year,
+         CAST(r.rating AS FLOAT) AS rating
+  FROM (SELECT DISTINCT * FROM movies) m
+  JOIN (SELECT movieId, avg(rating) AS rating FROM ratings GROUP BY movieId HAVING count(rating) > 0) r
+    USING (movieId)"""
+
+INSERT_SELECT_SQL = _RATED_MOVIE_ROWS
+
+STAGING_VIEWS_SQL = "SELECT movieId AS movie_id, avg(rating) AS rating FROM ratings GROUP BY movieId"
+
+SQL_FILTER_FUNCTION_COM_1990_2000_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rating DESC, movie_year DESC, title, genre) AS INTEGER) AS rank,
+       genre, title, movie_year, rating
+FROM (SELECT unnest(string_split(genre, '|')) AS genre, title, movie_year, rating FROM ({_RATED_MOVIE_ROWS}))
+WHERE regexp_matches(title, '(?i).*') AND regexp_matches(genre, '(?i)com') AND movie_year BETWEEN 1990 AND 2000
+ORDER BY rank LIMIT 10"""
