@@ -150,13 +150,19 @@ def top_movies_rounded_job(
     title_regex: str | None = None,
     report_dir: str | None = None,
 ) -> DataFrame:
-    """Ranks on rounded means and writes the semicolon report (header, then rows)."""
+    """Ranks on rounded means and writes the semicolon report (header, then rows).
+
+    The ranked rows are written once below the output folder; the report and the
+    returned rows are both read from that copy, so the ranking is computed once.
+    """
     rows = top_movies_rounded(
         read_movies(spark, data_dir), read_ratings(spark, data_dir), genres, n, year_from, year_to, title_regex
     )
     out = report_dir or fresh_folder(spark, "top_movies_rounded")
+    rows.write.mode("overwrite").parquet(f"{out}/rows")
+    rows = spark.read.parquet(f"{out}/rows")
     lines = sinks.report_lines(rows, [F.col("position"), F.col("rank")])
-    sinks.write_report(lines, out, mode="overwrite")
+    sinks.write_report(lines, f"{out}/report", mode="overwrite")
     return rows.orderBy("position", "rank")
 
 

@@ -26,6 +26,10 @@ MOVIE_LINE_PATTERN = r'(?d)^(\d+),"?(.+[^"])"?,(.+)'
 RATING_VALUES = r"(?:0\.5|[1-4]\.[05]|5\.0)"
 # A rating line: user, movie, optional rating, time.
 RATING_LINE_STRICT = f"^{INT_FIELD},{INT_FIELD},{RATING_VALUES}?,{INT_FIELD}$"
+# Four fields: integer user, movie and time, an empty or decimal rating.
+RATING_LINE_TYPED = f"^{INT_FIELD},{INT_FIELD},(?:{DECIMAL_FIELD})?,{INT_FIELD}$"
+# An integer second field and a decimal third field (further fields are ignored).
+RATING_FIELDS_2_3 = f"^[^,]*,{INT_FIELD},{DECIMAL_FIELD}(?:,|$)"
 
 MOVIE_FIELDS_DDL = "movieId STRING, title STRING, genres STRING"
 RATING_FIELDS_DDL = "userId STRING, movieId STRING, rating STRING, timestamp STRING"
@@ -89,41 +93,36 @@ def parse_movie_lines_delimited(lines: DataFrame, line: str = "value") -> DataFr
 
 def parse_rating_lines(lines: DataFrame, line: str = "value") -> DataFrame:
     """``(movieId, rating)`` from the second and third comma fields; lines lacking an integer
-    movie or a decimal rating give no row (``4.`` is 4.0)."""
-    parts = F.split(strip_trailing_cr(line), ",", -1)
-    movie = F.get(parts, 1)
-    rating = F.get(parts, 2)
-    return (
-        lines.select(movie.alias("_m"), rating.alias("_r"))
-        .where(is_int(F.col("_m")) & is_decimal(F.col("_r")))
-        .select(
-            F.col("_m").try_cast("bigint").alias("movieId"),
-            F.col("_r").try_cast("double").alias("rating"),
-        )
-        .where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
-    )
+    movie or a decimal rating give no row (``4.`` is 4.0).
+
+    One regular expression checks the whole line in the filter; the line is split only
+    for the rows that pass.
+    """
+    text = strip_trailing_cr(line)
+    ok = lines.select(text.alias("_l")).where(F.col("_l").rlike(RATING_FIELDS_2_3))
+    parts = F.split("_l", ",", -1)
+    return ok.select(
+        F.get(parts, 1).try_cast("bigint").alias("movieId"),
+        F.get(parts, 2).try_cast("double").alias("rating"),
+    ).where(F.col("movieId").isNotNull() & F.col("rating").isNotNull())
 
 
 def parse_rating_rows(lines: DataFrame, line: str = "value") -> DataFrame:
     """Typed ``(user_id, movie_id, rating, time_stamp)`` from four-field rating lines.
 
     A line gives a row only with exactly four fields, integer user, movie and time, and
-    an empty (NULL) or decimal rating.
+    an empty (NULL) or decimal rating. One regular expression checks the whole line.
     """
-    p = F.col("_p")
-    typed = lines.select(F.split(strip_trailing_cr(line), ",", -1).alias("_p")).where(
-        (F.size(p) == 4)
-        & is_int(p[0])
-        & is_int(p[1])
-        & is_int(p[3])
-        & ((p[2] == "") | is_decimal(p[2]))
+    text = strip_trailing_cr(line)
+    ok = lines.select(text.alias("_l")).where(F.col("_l").rlike(RATING_LINE_TYPED))
+    parts = F.split("_l", ",", -1)
+    typed = ok.select(
+        F.get(parts, 0).try_cast("bigint").alias("user_id"),
+        F.get(parts, 1).try_cast("bigint").alias("movie_id"),
+        F.when(F.get(parts, 2) != "", F.get(parts, 2).try_cast("double")).alias("rating"),
+        F.get(parts, 3).try_cast("bigint").alias("time_stamp"),
     )
-    return typed.select(
-        F.col("_p")[0].try_cast("bigint").alias("user_id"),
-        F.col("_p")[1].try_cast("bigint").alias("movie_id"),
-        F.when(F.col("_p")[2] != "", F.col("_p")[2].try_cast("double")).alias("rating"),
-        F.col("_p")[3].try_cast("bigint").alias("time_stamp"),
-    ).where(
+    return typed.where(
         F.col("user_id").isNotNull() & F.col("movie_id").isNotNull() & F.col("time_stamp").isNotNull()
     )
 

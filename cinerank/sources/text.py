@@ -43,7 +43,7 @@ def text_scan(spark: SparkSession, path: str) -> DataFrame:
 def strip_trailing_cr(line: Column | str) -> Column:
     """A line without one carriage return at its end."""
     line = F.col(line) if isinstance(line, str) else line
-    return F.regexp_replace(line, "\r$", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def numbered_header(lines: DataFrame, line_no: str = "line_no", line: str = "line") -> str | None:
