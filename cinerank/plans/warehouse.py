@@ -309,20 +309,24 @@ def answer_request(
 ) -> DataFrame:
     """Answer a request: one call of ``filter_movies`` per ``|``-separated genre pattern.
 
-    Each call's rows are appended to a response table with the pattern's position; the
+    The calls' rows are appended to a response table with each pattern's position; the
     response is copied out, printed as a semicolon report when ``echo`` is set, and the
     response table is emptied. Returns the copied rows.
     """
     define_filter_function(spark, serving_table)
     response = f"{serving}.response"
     refresh_table(spark, response, RESPONSE_COLUMNS)
-    for position, pattern in enumerate(genre_patterns.split("|"), start=1):
-        rows = spark.sql(
-            "SELECT :position AS position, * FROM filter_movies(:titles, :year_min, :year_max, :genres, :n)",
-            args={"position": position, "titles": title_pattern, "year_min": year_from,
-                  "year_max": year_to, "genres": pattern, "n": n},
-        )
-        insert_select(spark, response, ["position", "rank", "genre", "title", "movie_year", "rating"], rows)
+    patterns = genre_patterns.split("|")
+    # One call of the function per pattern, appended together in one insert job.
+    calls = " UNION ALL ".join(
+        f"SELECT {i} AS position, * FROM filter_movies(:titles, :year_min, :year_max, :genre_{i}, :n)"
+        for i in range(1, len(patterns) + 1)
+    )
+    args = {"titles": title_pattern, "year_min": year_from, "year_max": year_to, "n": n}
+    args.update({f"genre_{i}": p for i, p in enumerate(patterns, start=1)})
+    insert_select(
+        spark, response, ["position", "rank", "genre", "title", "movie_year", "rating"], spark.sql(calls, args=args)
+    )
     result = snapshot(spark, response, "response")
     if echo:
         print("genre;title;year;rating")
