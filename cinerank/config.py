@@ -6,13 +6,22 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings a production session should carry. AQE re-plans joins and partition counts
-# at run time from real statistics, splits skewed join partitions, and coalesces the
-# many small shuffle partitions that a selective filter leaves behind.
+# Settings a production session should carry.
+# * AQE re-plans joins and partition counts from measured shuffle statistics, splits
+#   skewed join partitions (a movie holding a tenth of all ratings) and coalesces the
+#   small partitions a selective filter leaves behind.
+# * Broadcasts are decided only at run time, from the measured size of a finished
+#   shuffle stage (adaptive threshold), never from a planning-time estimate that an
+#   explode or a filter can get wrong by orders of magnitude.
+# * Partition sizes target ~256 MB so a task's share of a 100 TB input fits in memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
+    "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
 }
 

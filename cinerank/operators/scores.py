@@ -75,10 +75,11 @@ def pooled_avg(
 
     Equivalent to averaging the rows of a raw join of ratings and entries, but the
     ratings are first reduced to one (sum, count) row per movie, so the join and the
-    second aggregation never see individual ratings.
+    second aggregation never see individual ratings. Repeated entries are removed
+    after the join, where rows are already partitioned by ``key``.
     """
     sums = rating_sum_count(ratings, key).drop("rating")
-    per_movie = entries.select(key, *group).distinct().join(sums, key)
+    per_movie = entries.select(key, *group).join(sums, key).distinct()
     return per_movie.groupBy(*group).agg(
         (F.sum("rating_sum") / F.sum("rating_count")).alias(out)
     )
