@@ -28,26 +28,26 @@ parsed_movies AS (
   FROM movies
 ),
 movie_genres AS (
-  SELECT DISTINCT movieId, title, year, genre
+  SELECT movieId, title, year, genre
   FROM parsed_movies LATERAL VIEW explode(split(genres, '[|]', -1)) g AS genre
   WHERE year IS NOT NULL
-),
-cleaned AS (
-  SELECT * FROM movie_genres
-  WHERE genre IS NOT NULL AND trim(genre) <> '' AND genre <> '(no genres listed)'
-),
-filtered AS (
-  SELECT * FROM cleaned
-  WHERE (:genre_regex IS NULL OR :genre_regex = '' OR genre RLIKE :genre_regex)
+    AND genre IS NOT NULL AND trim(genre) <> '' AND genre <> '(no genres listed)'
+    AND (:genre_regex IS NULL OR :genre_regex = '' OR genre RLIKE :genre_regex)
     AND (:title_regex IS NULL OR :title_regex = '' OR title RLIKE :title_regex)
     AND (:year_from IS NULL OR year >= :year_from)
     AND (:year_to IS NULL OR year <= :year_to)
 ),
+rated AS (
+  -- Identical entries count once; removed after the join, on rows already
+  -- partitioned by movieId.
+  SELECT DISTINCT g.movieId, g.title, g.year, g.genre, r.rating
+  FROM movie_genres g JOIN mean_ratings r ON g.movieId = r.movieId
+),
 ranked AS (
-  SELECT f.genre, f.title, f.year, r.rating,
-         row_number() OVER (PARTITION BY f.genre
-                            ORDER BY r.rating DESC, f.year DESC, f.title, f.movieId) AS rank
-  FROM filtered f JOIN mean_ratings r ON f.movieId = r.movieId
+  SELECT genre, title, year, rating,
+         row_number() OVER (PARTITION BY genre
+                            ORDER BY rating DESC, year DESC, title, movieId) AS rank
+  FROM rated
 )
 SELECT genre, rank, title, year, rating
 FROM ranked
