@@ -149,11 +149,13 @@ def top_movies_rounded_job(
     year_to: int | None = 2000,
     title_regex: str | None = None,
     report_dir: str | None = None,
+    echo: bool = True,
 ) -> DataFrame:
     """Ranks on rounded means and writes the semicolon report (header, then rows).
 
     The ranked rows are written once below the output folder; the report and the
     returned rows are both read from that copy, so the ranking is computed once.
+    With ``echo`` the report (at most ``n`` rows per requested genre) is also printed.
     """
     rows = top_movies_rounded(
         read_movies(spark, data_dir), read_ratings(spark, data_dir), genres, n, year_from, year_to, title_regex
@@ -163,6 +165,8 @@ def top_movies_rounded_job(
     rows = spark.read.parquet(f"{out}/rows")
     lines = sinks.report_lines(rows, [F.col("position"), F.col("rank")])
     sinks.write_report(lines, f"{out}/report", mode="overwrite")
+    if echo:
+        sinks.print_report(sinks.read_report(spark, f"{out}/report"))
     return rows.orderBy("position", "rank")
 
 

@@ -19,6 +19,7 @@ from cinerank.config import checkpoint_root, fresh_folder
 from cinerank.functions.titles import STRICT_PATTERN
 from cinerank.operators.scores import avg_rating
 from cinerank.sources.lines import parse_rating_rows
+from cinerank.sources.sinks import REPORT_HEADER
 from cinerank.sources.tables import table_path
 from cinerank.sources.text import first_line, read_lines
 
@@ -329,10 +330,10 @@ def answer_request(
     )
     result = snapshot(spark, response, "response")
     if echo:
-        print("genre;title;year;rating")
         # At most n rows per pattern.
+        print(REPORT_HEADER)
         for row in result.orderBy("position", "rank").toLocalIterator():
-            print(";".join(str(v) for v in (row.genre, row.title, row.movie_year, row.rating)))
+            print("; ".join("" if v is None else str(v) for v in (row.genre, row.title, row.movie_year, row.rating)))
     spark.sql(f"TRUNCATE TABLE {response}")
     return result
 
@@ -346,7 +347,7 @@ def top_movies_warehouse_files(
     year_to: int = 2010,
     title_pattern: str = ".*",
     n: int = 10,
-    echo: bool = False,
+    echo: bool = True,
 ) -> DataFrame:
     """Load the warehouse from the two exports, then answer one request against it."""
     serving_table = warehouse_load(spark, movies_path, ratings_path)

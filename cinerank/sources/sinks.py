@@ -92,6 +92,12 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def print_report(lines: DataFrame) -> None:
+    """Print a bounded report's lines in order (streamed partition by partition)."""
+    for row in lines.orderBy("line_no").toLocalIterator():
+        print(row["line"])
+
+
 # ---------------------------------------------------------------- key <TAB> value text
 
 

@@ -137,3 +137,16 @@ def test_top_k_breaks_ties_by_every_key(spark):
 def test_rating_order_is_total(spark):
     cols = [c._jc.toString() for c in rating_order()]
     assert len(cols) == 4 and "movieId" in cols[-1]
+
+
+def test_rounded_report_file(spark, sf001):
+    import tempfile
+
+    from cinerank.plans.rankings import top_movies_rounded_job
+    from cinerank.sources.sinks import read_report
+
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/rounded"
+    rows = top_movies_rounded_job(spark, sf001, report_dir=out, echo=False).collect()
+    lines = [r.line for r in read_report(spark, f"{out}/report").collect()]
+    assert lines[0] == "genre;title;year;rating"
+    assert lines[1:] == [f"{r.genre}; {r.title}; {r.year}; {r.rating!r}" for r in rows]
