@@ -61,3 +61,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder below the shared work folder for one run of ``job``."""
     return f"{checkpoint_root(spark)}/cinerank/{job}/{uuid.uuid4().hex}"
+
+
+def export_target(spark: SparkSession, job: str, output_dir: str | None = None) -> tuple[str, str]:
+    """The folder and save mode for one export of ``job``.
+
+    Without ``output_dir`` the job makes a new folder of its own below the work folder
+    and may replace what it wrote there. A caller-named folder is never replaced or
+    removed: writing fails if it already exists.
+    """
+    if output_dir is None:
+        return fresh_folder(spark, job), "overwrite"
+    return output_dir, "errorifexists"

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinerank.config import fresh_folder
+from cinerank.config import export_target
 from cinerank.sources import files
 from cinerank.sources.tables import TABLES, table_path
 
@@ -15,8 +15,8 @@ def parquet_to_csv_job(
     spark: SparkSession, data_dir: str, table: str = "contact_sheet", output_dir: str | None = None
 ) -> DataFrame:
     """Convert one Parquet table to a headed CSV; returns the CSV read back with the source types."""
-    out = output_dir or fresh_folder(spark, "parquet_to_csv")
-    return files.parquet_to_csv(spark, table_path(data_dir, table), f"{out}/{table}.csv")
+    out, mode = export_target(spark, "parquet_to_csv", output_dir)
+    return files.parquet_to_csv(spark, table_path(data_dir, table), f"{out}/{table}.csv", mode)
 
 
 def parquet_schema_job(spark: SparkSession, data_dir: str, tables: Sequence[str] = TABLES) -> DataFrame:

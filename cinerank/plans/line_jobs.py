@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinerank.config import fresh_folder
+from cinerank.config import export_target
 from cinerank.sources import lines as parse
 from cinerank.sources.tables import read_table
 from cinerank.sources.text import drop_header_lines, numbered_header, strip_trailing_cr
@@ -42,7 +42,7 @@ def movie_lines_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_quarantine(
-    movie_lines: DataFrame, rating_lines: DataFrame, output_dir: str
+    movie_lines: DataFrame, rating_lines: DataFrame, output_dir: str, mode: str = "errorifexists"
 ) -> dict[str, DataFrame]:
     """Validate both line tables and write the outcome below ``output_dir``.
 
@@ -53,7 +53,7 @@ def validate_and_quarantine(
     """
     spark = movie_lines.sparkSession
     checked = parse.validate_lines(movie_lines, "movies").unionByName(parse.validate_lines(rating_lines, "ratings"))
-    checked.write.mode("overwrite").parquet(f"{output_dir}/checked")
+    checked.write.mode(mode).parquet(f"{output_dir}/checked")
     checked = spark.read.parquet(f"{output_dir}/checked")
     good_movies = checked.where((F.col("source") == "movies") & F.col("valid"))
     typed_movies = good_movies.select(F.from_csv("line", parse.MOVIE_FIELDS_DDL, parse.CSV_OPTIONS).alias("f")).select(
@@ -67,17 +67,17 @@ def validate_and_quarantine(
         F.col("time_stamp").alias("timestamp"),
     )
     bad = checked.where(~F.col("valid")).select("source", "line_no", "line")
-    typed_movies.write.mode("overwrite").parquet(f"{output_dir}/movies")
-    typed_ratings.write.mode("overwrite").parquet(f"{output_dir}/ratings")
-    bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
+    typed_movies.write.mode(mode).parquet(f"{output_dir}/movies")
+    typed_ratings.write.mode(mode).parquet(f"{output_dir}/ratings")
+    bad.write.mode(mode).parquet(f"{output_dir}/quarantine")
     return {name: spark.read.parquet(f"{output_dir}/{name}") for name in ("checked", "movies", "ratings", "quarantine")}
 
 
 def lines_validate_quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validation flags ``(source, line_no, valid)`` of every non-header line of both exports."""
-    out = output_dir or fresh_folder(spark, "lines_validate_quarantine")
+    out, mode = export_target(spark, "lines_validate_quarantine", output_dir)
     tables = validate_and_quarantine(
-        read_table(spark, data_dir, "movie_lines"), read_table(spark, data_dir, "rating_lines"), out
+        read_table(spark, data_dir, "movie_lines"), read_table(spark, data_dir, "rating_lines"), out, mode
     )
     return tables["checked"].select("source", "line_no", "valid")
 

@@ -66,6 +66,8 @@ def start_top_movies_stream(
             "movieId", (F.col("rating_sum") / F.col("rating_count")).alias("rating")
         )
         ranking = rank_top(entries_with_means(entries, means), n)
+        # Only a replay of this batch (after a restart) finds the folder already written;
+        # it replaces that earlier attempt of the same batch.
         ranking.write.mode("overwrite").parquet(f"{output_dir}/ranking/batch_id={batch_id}")
 
     writer = (
