@@ -17,6 +17,10 @@ from cinerank.sources.tables import read_table
 from cinerank.sources.text import drop_header_lines, numbered_header, strip_trailing_cr
 
 
+# Validated lines as stored: the partition columns come last.
+CHECKED_SCHEMA = "line_no BIGINT, line STRING, source STRING, valid BOOLEAN"
+
+
 def _body_without_header_copies(lines: DataFrame) -> DataFrame:
     """Lines (carriage return removed) except every copy of the header, as ``value``."""
     header = numbered_header(lines)
@@ -46,15 +50,15 @@ def validate_and_quarantine(
 ) -> dict[str, DataFrame]:
     """Validate both line tables and write the outcome below ``output_dir``.
 
-    Writes ``checked`` (every non-header line with its flag, written once so the three
-    outputs below agree), ``movies`` and ``ratings`` (valid lines as typed rows) and
-    ``quarantine`` (bad lines with source, number and raw text). Returns the four
-    tables read back.
+    Writes ``checked`` (every non-header line with its flag, partitioned by source and
+    flag, written once so the outputs below agree and each reads only its partitions),
+    ``movies`` and ``ratings`` (valid lines as typed rows) and ``quarantine`` (bad lines
+    with source, number and raw text). Returns the four tables read back.
     """
     spark = movie_lines.sparkSession
     checked = parse.validate_lines(movie_lines, "movies").unionByName(parse.validate_lines(rating_lines, "ratings"))
-    checked.write.mode(mode).parquet(f"{output_dir}/checked")
-    checked = spark.read.parquet(f"{output_dir}/checked")
+    checked.write.mode(mode).partitionBy("source", "valid").parquet(f"{output_dir}/checked")
+    checked = spark.read.schema(CHECKED_SCHEMA).parquet(f"{output_dir}/checked")
     good_movies = checked.where((F.col("source") == "movies") & F.col("valid"))
     typed_movies = good_movies.select(F.from_csv("line", parse.MOVIE_FIELDS_DDL, parse.CSV_OPTIONS).alias("f")).select(
         F.col("f.movieId").try_cast("bigint").alias("movieId"), F.col("f.title").alias("title"), F.col("f.genres").alias("genres")
@@ -70,7 +74,8 @@ def validate_and_quarantine(
     typed_movies.write.mode(mode).parquet(f"{output_dir}/movies")
     typed_ratings.write.mode(mode).parquet(f"{output_dir}/ratings")
     bad.write.mode(mode).parquet(f"{output_dir}/quarantine")
-    return {name: spark.read.parquet(f"{output_dir}/{name}") for name in ("checked", "movies", "ratings", "quarantine")}
+    tables = {name: spark.read.parquet(f"{output_dir}/{name}") for name in ("movies", "ratings", "quarantine")}
+    return {"checked": checked, **tables}
 
 
 def lines_validate_quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
