@@ -150,3 +150,19 @@ def test_rounded_report_file(spark, sf001):
     lines = [r.line for r in read_report(spark, f"{out}/report").collect()]
     assert lines[0] == "genre;title;year;rating"
     assert lines[1:] == [f"{r.genre}; {r.title}; {r.year}; {r.rating!r}" for r in rows]
+
+
+def test_genre_index_chunks_concatenate_to_the_whole_list(spark, sf001):
+    from cinerank.plans.exports import genre_index, genre_index_chunks, genre_index_rows
+    from cinerank.sources.tables import read_movies
+
+    movies = read_movies(spark, sf001)
+    request = {"genres": None, "year_to": 2000}
+    whole = {r.genre: [tuple(m) for m in r.movies] for r in genre_index(movies, **request).collect()}
+    chunks = genre_index_chunks(genre_index_rows(movies, **request), chunk_size=7).collect()
+    joined: dict[str, list] = {}
+    for r in sorted(chunks, key=lambda r: (r.genre, r.chunk)):
+        assert 1 <= len(r.movies) <= 7
+        joined.setdefault(r.genre, []).extend(tuple(m) for m in r.movies)
+    assert joined == whole
+    assert max(len(v) for v in whole.values()) > 7
