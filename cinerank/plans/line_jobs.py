@@ -60,8 +60,8 @@ def validate_and_quarantine(
     checked.write.mode(mode).partitionBy("source", "valid").parquet(f"{output_dir}/checked")
     checked = spark.read.schema(CHECKED_SCHEMA).parquet(f"{output_dir}/checked")
     good_movies = checked.where((F.col("source") == "movies") & F.col("valid"))
-    typed_movies = good_movies.select(F.from_csv("line", parse.MOVIE_FIELDS_DDL, parse.CSV_OPTIONS).alias("f")).select(
-        F.col("f.movieId").try_cast("bigint").alias("movieId"), F.col("f.title").alias("title"), F.col("f.genres").alias("genres")
+    typed_movies = parse.parse_movie_rows(good_movies.select(F.col("line").alias("value"))).select(
+        F.col("movie_id").alias("movieId"), "title", "genres"
     )
     good_ratings = checked.where((F.col("source") == "ratings") & F.col("valid"))
     typed_ratings = parse.parse_rating_rows(good_ratings.select(F.col("line").alias("value"))).select(

@@ -32,7 +32,6 @@ RATING_LINE_TYPED = f"^{INT_FIELD},{INT_FIELD},(?:{DECIMAL_FIELD})?,{INT_FIELD}$
 RATING_FIELDS_2_3 = f"^[^,]*,{INT_FIELD},{DECIMAL_FIELD}(?:,|$)"
 
 MOVIE_FIELDS_DDL = "movieId STRING, title STRING, genres STRING"
-RATING_FIELDS_DDL = "userId STRING, movieId STRING, rating STRING, timestamp STRING"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 

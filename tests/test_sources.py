@@ -156,3 +156,23 @@ def test_report_lines(spark):
         (2, "Comedy; B; c; 2000; 4.0"),
         (3, "Drama; A; 1999; 3.3333333333333335"),
     ]
+
+
+def test_validate_and_quarantine_outputs(spark):
+    from cinerank.plans.line_jobs import validate_and_quarantine
+
+    movie_lines = spark.createDataFrame(
+        [(0, "movieId,title,genres"), (1, '7,"A, ""b"" (1999)",Drama'), (2, "x8,Bad,War"), (3, "")],
+        "line_no BIGINT, line STRING",
+    )
+    rating_lines = spark.createDataFrame(
+        [(10, "userId,movieId,rating,timestamp"), (11, "1,7,4.5,100\r"), (12, "1,7,9.0,100"), (13, "2,7,,101")],
+        "line_no BIGINT, line STRING",
+    )
+    out = validate_and_quarantine(movie_lines, rating_lines, scratch() + "/v")
+    assert sorted(map(tuple, out["movies"].collect())) == [(7, 'A, "b" (1999)', "Drama")]
+    assert sorted(map(tuple, out["ratings"].collect()), key=str) == sorted([(1, 7, 4.5, 100), (2, 7, None, 101)], key=str)
+    assert sorted(map(tuple, out["quarantine"].collect())) == [
+        ("movies", 2, "x8,Bad,War"), ("movies", 3, ""), ("ratings", 12, "1,7,9.0,100")
+    ]
+    assert out["checked"].count() == 6
