@@ -70,9 +70,11 @@ def number_rows(
     )
     # Rows of the same group in earlier partitions come first.
     w = Window.partitionBy(*gkey).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # The offsets are a deterministic aggregate of the checkpointed rows, so caching
+    # them is safe: a lost block is recomputed to the same values.
     offsets = stats.select(
         "_part", *gkey, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
-    ).checkpoint(eager=True)
+    ).cache()
     # The offset table has at most (partitions + groups) rows; broadcast it only
     # when that count is checked to be small.
     if offsets.count() <= OFFSETS_BROADCAST_MAX_ROWS:
