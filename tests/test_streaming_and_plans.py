@@ -52,8 +52,10 @@ def test_flagship_plan_prunes_and_limits_early(spark, sf001):
 
 def test_unbounded_ranking_does_not_window_by_genre(spark, sf001):
     plan = plan_text(rank_by_rating_job(spark, sf001))
-    assert "RangePartitioning" in plan or "Scan ExistingRDD" in plan or "LogicalRDD" in plan
-    assert "windowspecdefinition(genre" not in plan
+    # No row_number over a whole genre: the only window left runs over the small table
+    # of per-partition counts, ordered by partition.
+    assert "row_number()" not in plan
+    assert "windowspecdefinition(genre" not in plan or "_part" in plan.split("windowspecdefinition(genre", 1)[1][:80]
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf001):
