@@ -26,8 +26,12 @@ from cinerank.sources.tables import read_movies, read_ratings
 
 
 def movie_genre_pairs(movies: DataFrame) -> DataFrame:
-    """Distinct ``(movieId, genre)`` over usable tokens (no blanks, no marker)."""
-    return movies.select("movieId", F.explode(usable_genres(split_genres("genres"))).alias("genre")).distinct()
+    """``(movieId, genre)`` over usable tokens (no blanks, no marker), one per list token.
+
+    A movie listed in several catalogue rows repeats its pairs; callers remove the
+    repeats after joining on ``movieId``, where no further shuffle is needed.
+    """
+    return movies.select("movieId", F.explode(usable_genres(split_genres("genres"))).alias("genre"))
 
 
 def top_movies_min_votes(
@@ -71,7 +75,7 @@ def top_movies_min_votes_job(
 def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: rated movies, their non-NULL ratings and the pooled mean rating."""
     sums = rating_sum_count(ratings.select("movieId", "rating")).drop("rating")
-    per_movie = movie_genre_pairs(movies).join(sums, "movieId")
+    per_movie = movie_genre_pairs(movies).join(sums, "movieId").distinct()
     return per_movie.groupBy("genre").agg(
         F.count(F.lit(1)).alias("movies"),
         F.sum("rating_count").alias("ratings"),
@@ -93,7 +97,7 @@ def rating_activity_by_year(movies: DataFrame, ratings: DataFrame) -> DataFrame:
         .groupBy("movieId", year)
         .agg(F.sum("rating").alias("s"), F.count("rating").alias("c"))
     )
-    joined = movie_genre_pairs(movies).join(per_movie_year, "movieId")
+    joined = movie_genre_pairs(movies).join(per_movie_year, "movieId").distinct()
     return joined.groupBy("genre", "year").agg(
         F.sum("c").alias("ratings"), (F.sum("s") / F.sum("c")).alias("rating")
     )
