@@ -233,10 +233,10 @@ def join_avg_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_raw_ratings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rating joined to each distinct (movie, genre token) pair of its movie.
 
-    The pairs are hash-partitioned by ``movieId`` once; removing repeated pairs and the
-    join both reuse that partitioning.
+    The join's shuffles are left to the planner (no user-fixed partitioning), so
+    adaptive execution can split the hot movie's partition across several tasks.
     """
-    pairs = explode_genres(read_movies(spark, data_dir).select("movieId", "genres")).repartition("movieId").distinct()
+    pairs = explode_genres(read_movies(spark, data_dir).select("movieId", "genres")).distinct()
     joined = scores.join_raw_ratings(read_ratings(spark, data_dir), pairs)
     return joined.select("userId", "movieId", "genre", "rating", "timestamp")
 

@@ -68,3 +68,53 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_flagship_aggregates_ratings_partially_before_the_shuffle(spark, sf001):
+    plan = plan_text(top_movies_job(spark, sf001))
+    assert "partial_avg" in plan
+
+
+def test_raw_join_splits_the_hot_movie(spark):
+    from cinerank.plans.catalog import join_raw_ratings_job
+
+    # A made-up catalogue whose movie 7 holds a third of all ratings.
+    data_dir = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    spark.range(1000).select(
+        F.col("id").alias("movieId"),
+        F.concat(F.lit("Movie "), F.col("id").cast("string"), F.lit(" (2000)")).alias("title"),
+        F.when(F.col("id") % 2 == 0, F.lit("Drama|Comedy")).otherwise(F.lit("War")).alias("genres"),
+    ).write.parquet(f"{data_dir}/movies.parquet")
+    spark.range(300000).select(
+        (F.col("id") % 997).alias("userId"),
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id") % 1000).alias("movieId"),
+        ((F.col("id") % 10 + 1) / 2).alias("rating"),
+        F.col("id").alias("timestamp"),
+    ).write.parquet(f"{data_dir}/ratings.parquet")
+    settings = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.shuffle.partitions": "32",
+    }
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        df = join_raw_ratings_job(spark, data_dir)
+        rows = df.collect()
+        plan = df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+    # Movie 7 is odd (one genre); even movies have two genres.
+    expected = sum(2 if (7 if i % 3 == 0 else i % 1000) % 2 == 0 else 1 for i in range(300000))
+    assert len(rows) == expected
+    assert "SortMergeJoin(skew=true)" in plan
