@@ -8,6 +8,8 @@ reads it.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,9 +73,13 @@ def validate_and_quarantine(
         F.col("time_stamp").alias("timestamp"),
     )
     bad = checked.where(~F.col("valid")).select("source", "line_no", "line")
-    typed_movies.write.mode(mode).parquet(f"{output_dir}/movies")
-    typed_ratings.write.mode(mode).parquet(f"{output_dir}/ratings")
-    bad.write.mode(mode).parquet(f"{output_dir}/quarantine")
+    outputs = {"movies": typed_movies, "ratings": typed_ratings, "quarantine": bad}
+    # The three writes read disjoint partitions of the checked lines; submitted from
+    # separate threads they run as concurrent Spark jobs and share the executors.
+    with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
+        done = [pool.submit(df.write.mode(mode).parquet, f"{output_dir}/{name}") for name, df in outputs.items()]
+        for future in done:
+            future.result()
     tables = {name: spark.read.parquet(f"{output_dir}/{name}") for name in ("movies", "ratings", "quarantine")}
     return {"checked": checked, **tables}
 

@@ -11,6 +11,7 @@ Databases are created under the shared work folder unless a location is given.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,11 +190,19 @@ def warehouse_load(
     staging: str = STAGING_DB,
     serving: str = SERVING_DB,
 ) -> str:
-    """The whole staged load; returns the serving table's name."""
+    """The whole staged load; returns the serving table's name.
+
+    The two staging loads are independent and run as concurrent Spark jobs.
+    """
     create_database(spark, staging)
     create_database(spark, serving)
-    load_raw_movies(spark, movies_path, staging)
-    load_raw_ratings(spark, ratings_path, staging)
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        loads = [
+            pool.submit(load_raw_movies, spark, movies_path, staging),
+            pool.submit(load_raw_ratings, spark, ratings_path, staging),
+        ]
+        for load in loads:
+            load.result()
     define_staging_views(spark, staging)
     load_top_movies(spark, staging, serving)
     return load_serving_movies(spark, serving)
