@@ -238,7 +238,8 @@ def rated_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     movies = spark.read.schema("movieId BIGINT, title STRING, genres STRING").parquet(table_path(data_dir, "movies"))
     ratings = spark.read.schema("movieId BIGINT, rating DOUBLE").parquet(table_path(data_dir, "ratings"))
     means = avg_rating(ratings).where(F.col("rating").isNotNull())
-    rows = movies.distinct().join(means, "movieId")
+    # Repeated catalogue rows are removed after the join, on rows partitioned by movieId.
+    rows = movies.join(means, "movieId").distinct()
     return rows.select(
         F.col("genres").alias("genre"),
         F.expr(strict_title_sql("title")).alias("title"),
