@@ -70,9 +70,9 @@ def sort_by_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rated (movieId, title, year) with its position in one global rating order."""
     movies = read_movies(spark, data_dir)
     title, year = parse_title(F.col("title"), "span")
-    distinct = movies.select("movieId", title.alias("title"), year.alias("year")).distinct()
+    parsed = movies.select("movieId", title.alias("title"), year.alias("year"))
     means = scores.rated(scores.avg_rating(read_ratings(spark, data_dir).select("movieId", "rating")))
-    rows = distinct.join(means, "movieId")
+    rows = parsed.join(means, "movieId").distinct()
     order = [
         F.col("rating").desc(),
         F.col("year").desc_nulls_last(),
