@@ -2,8 +2,8 @@
 
 Design:
 
-* The catalogue is static; its usable entries are computed once per micro-batch from
-  the (small) static side.
+* The catalogue is static; its usable entries are parsed once, kept (memory and
+  disk) for the life of the query and joined in every micro-batch.
 * The ratings stream is aggregated by Spark's stateful streaming aggregation into a
   mergeable ``(rating_sum, rating_count)`` per movie. There is no event-time window and
   no watermark, so a late rating is never dropped: it simply updates its movie's
@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -59,7 +60,9 @@ def start_top_movies_stream(
     With ``available_now`` the query processes everything present, in as many batches as
     the source allows, and stops; otherwise it keeps running for new files.
     """
-    entries = filtered_entries(movies, genres, year_from, year_to, title_regex)
+    # The static side is parsed once and kept for every micro-batch; a lost block is
+    # recomputed from the catalogue, which does not change.
+    entries = filtered_entries(movies, genres, year_from, year_to, title_regex).persist(StorageLevel.MEMORY_AND_DISK)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         means = totals.where(F.col("rating_count") > 0).select(
