@@ -166,3 +166,48 @@ def test_genre_index_chunks_concatenate_to_the_whole_list(spark, sf001):
         joined.setdefault(r.genre, []).extend(tuple(m) for m in r.movies)
     assert joined == whole
     assert max(len(v) for v in whole.values()) > 7
+
+
+def test_nested_lists_golden(spark):
+    from cinerank.plans.rankings import top_movies_nested_lines
+
+    # Catalogue lines and ratings reconstructed so the means are 48.5/17, 4.5/2 and 5.0.
+    catalogue = [
+        (5419, "Scooby-Doo (2002)", "Adventure|Children|Comedy|Fantasy|Mystery"),
+        (7369, "Scooby-Doo 2: Monsters Unleashed (2004)", "Action|Adventure|Children|Comedy|Mystery"),
+        (1, "Scooby-Doo! Curse of the Lake Monster (2010)", "Adventure|Children|Comedy|Mystery"),
+        (2, "Scooby-Doo! Abracadabra-Doo (2010)", "Animation|Children|Mystery"),
+        (3, "Scooby-Doo! and the Samurai Sword (2009)", "Animation|Children|Comedy"),
+        (4, "Scooby-Doo! and the Loch Ness Monster (2004)", "Animation|Children|Comedy"),
+        (5, "Scooby-Doo Goes Hollywood (1979)", "Animation|Children|Comedy"),
+        (6, "Heat (1995)", "Action"),
+    ]
+    ratings = [(5419, 3.0)] * 16 + [(5419, 0.5), (7369, 2.0), (7369, 2.5)] + [(i, 5.0) for i in range(1, 7)]
+    movie_lines = spark.createDataFrame([(f"{i},{t},{g}",) for i, t, g in catalogue], "value STRING")
+    rating_lines = spark.createDataFrame([(f"1,{m},{r},0",) for m, r in ratings], "value STRING")
+    got = top_movies_nested_lines(movie_lines, rating_lines, title_regex="Scooby", year_from=1895, year_to=2017, n=10)
+    titles = {i: t.rsplit(" (", 1)[0] for i, t, _ in catalogue}
+    ids_by_title = {v: k for k, v in titles.items()}
+    result = {r.genre: [ids_by_title[m.title] for m in r.movies] for r in got.collect()}
+    assert result == {
+        "Action": [7369],
+        "Adventure": [1, 5419, 7369],
+        "Animation": [2, 3, 4, 5],
+        "Children": [1, 2, 3, 4, 5, 5419, 7369],
+        "Comedy": [1, 3, 4, 5, 5419, 7369],
+        "Fantasy": [5419],
+        "Mystery": [1, 2, 5419, 7369],
+    }
+
+
+def test_flagship_orders_ties_by_title_ascending(spark):
+    movies = spark.createDataFrame(
+        [
+            (1, "Scooby-Doo! Curse of the Lake Monster (2010)", "Mystery"),
+            (2, "Scooby-Doo! Abracadabra-Doo (2010)", "Mystery"),
+        ],
+        MOVIES,
+    )
+    ratings = spark.createDataFrame([(1, 1, 5.0, 0), (1, 2, 5.0, 0)], RATINGS)
+    got = [r.title for r in top_movies(movies, ratings, n=10).collect()]
+    assert got == ["Scooby-Doo! Abracadabra-Doo", "Scooby-Doo! Curse of the Lake Monster"]
