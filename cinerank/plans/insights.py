@@ -2,6 +2,7 @@
 
 * ``top_movies_min_votes``: the flagship ranking restricted to movies with at least a
   given number of ratings, so a single five-star vote cannot top a genre.
+* ``top_movies_by_decade``: the flagship ranking per genre and release decade.
 * ``genre_rating_summary``: per genre, how many rated movies it has, how many ratings
   they received and their pooled mean.
 * ``rating_activity_by_year``: per genre and calendar year of the rating time, the
@@ -20,8 +21,8 @@ from pyspark.sql import functions as F
 
 from cinerank.functions.genres import split_genres, usable_genres
 from cinerank.operators.ranking import check_limit, rank_within
-from cinerank.operators.scores import rating_sum_count
-from cinerank.plans.top_movies import filtered_entries, rating_order
+from cinerank.operators.scores import avg_rating, rating_sum_count
+from cinerank.plans.top_movies import entries_with_means, filtered_entries, rating_order
 from cinerank.sources.tables import read_movies, read_ratings
 
 
@@ -72,6 +73,24 @@ def top_movies_min_votes_job(
     )
 
 
+def top_movies_by_decade(movies: DataFrame, ratings: DataFrame, n: int | None = 10) -> DataFrame:
+    """Top ``n`` movies per genre and release decade: ``(genre, decade, rank, title, year, rating)``.
+
+    Entries and means follow the flagship; the decade is the release year rounded down
+    to a multiple of ten.
+    """
+    limit = check_limit(n)
+    means = avg_rating(ratings.select("movieId", "rating"))
+    rated = entries_with_means(filtered_entries(movies), means)
+    with_decade = rated.withColumn("decade", (F.floor(F.col("year") / 10) * 10).cast("int"))
+    ranked = rank_within(with_decade, ["genre", "decade"], rating_order(), "rank", limit)
+    return ranked.select("genre", "decade", "rank", "title", "year", "rating").orderBy("genre", "decade", "rank")
+
+
+def top_movies_by_decade_job(spark: SparkSession, data_dir: str, n: int | None = 10) -> DataFrame:
+    return top_movies_by_decade(read_movies(spark, data_dir), read_ratings(spark, data_dir), n)
+
+
 def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: rated movies, their non-NULL ratings and the pooled mean rating."""
     sums = rating_sum_count(ratings.select("movieId", "rating")).drop("rating")
@@ -143,3 +162,19 @@ JOIN (SELECT movieId, year(DATE '1970-01-01' + CAST(floor(timestamp / 86400) AS
       FROM ratings WHERE rating IS NOT NULL GROUP BY ALL) y
   USING (movieId)
 GROUP BY p.genre, y.year"""
+
+TOP_10_PER_GENRE_AND_DECADE_SQL = r"""
+WITH entries AS (
+  SELECT DISTINCT movieId, title, year, genre FROM (
+    SELECT movieId, trim(regexp_extract(title, '(?s)^(.*)\((?:\d{4}-)?(\d{4})\) *$', 1), ' ') AS title,
+           CAST(NULLIF(regexp_extract(title, '(?s)^(.*)\((?:\d{4}-)?(\d{4})\) *$', 2), '') AS INTEGER) AS year,
+           unnest(string_split(genres, '|')) AS genre
+    FROM movies)
+  WHERE year IS NOT NULL AND trim(genre, ' ') <> '' AND genre <> '(no genres listed)'),
+means AS (SELECT movieId, avg(rating) AS rating FROM ratings GROUP BY movieId HAVING count(rating) > 0)
+SELECT genre, decade, CAST(rn AS INTEGER) AS rank, title, year, rating FROM (
+  SELECT *, CAST(floor(year / 10) * 10 AS INTEGER) AS decade,
+         row_number() OVER (PARTITION BY genre, CAST(floor(year / 10) * 10 AS INTEGER)
+                            ORDER BY rating DESC, year DESC, title, movieId) AS rn
+  FROM entries JOIN means USING (movieId))
+WHERE rn <= 10"""
