@@ -118,3 +118,29 @@ def test_raw_join_splits_the_hot_movie(spark):
     expected = sum(2 if (7 if i % 3 == 0 else i % 1000) % 2 == 0 else 1 for i in range(300000))
     assert len(rows) == expected
     assert "SortMergeJoin(skew=true)" in plan
+
+
+def test_warehouse_join_reads_the_bucket_layout(spark):
+    import os
+
+    from cinerank.plans import warehouse
+
+    # Two tiny exports made up for the test.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    os.makedirs(f"{folder}/movies.csv")
+    os.makedirs(f"{folder}/ratings.csv")
+    with open(f"{folder}/movies.csv/part-0.txt", "w") as fh:
+        fh.write('movieId,title,genres\n1,Heat (1995),Action|Crime\n2,"Cold, Hot (1990)",Drama\n1,Heat again (1996),War\n')
+    with open(f"{folder}/ratings.csv/part-0.txt", "w") as fh:
+        fh.write("userId,movieId,rating,timestamp\n1,1,4.0,10\n2,1,3.0,11\n1,2,,12\n3,2,5.0,13\n")
+    serving = warehouse.warehouse_load(
+        spark, f"{folder}/movies.csv", f"{folder}/ratings.csv", staging="stg_plan_test", serving="srv_plan_test"
+    )
+    rows = sorted(map(tuple, spark.table(serving).collect()))
+    assert rows == [("Action", "Heat", 1995, 3.5), ("Crime", "Heat", 1995, 3.5), ("Drama", "Cold, Hot", 1990, 5.0)]
+    joined = spark.sql(
+        "SELECT m.genres, r.rating FROM stg_plan_test.normalize_movies m "
+        "JOIN stg_plan_test.normalize_ratings r ON m.movie_id = r.movie_id"
+    )
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
