@@ -3,6 +3,7 @@
 * ``top_movies_min_votes``: the flagship ranking restricted to movies with at least a
   given number of ratings, so a single five-star vote cannot top a genre.
 * ``top_movies_by_decade``: the flagship ranking per genre and release decade.
+* ``user_genre_profile``: each user's most rated genres with their mean rating.
 * ``genre_rating_summary``: per genre, how many rated movies it has, how many ratings
   they received and their pooled mean.
 * ``rating_activity_by_year``: per genre and calendar year of the rating time, the
@@ -91,6 +92,33 @@ def top_movies_by_decade_job(spark: SparkSession, data_dir: str, n: int | None =
     return top_movies_by_decade(read_movies(spark, data_dir), read_ratings(spark, data_dir), n)
 
 
+def user_genre_profile(movies: DataFrame, ratings: DataFrame, top: int | None = 3) -> DataFrame:
+    """Each user's most rated genres: ``(userId, rank, genre, ratings, rating)``.
+
+    A user's non-NULL ratings are first reduced per movie, joined to the movie's genres
+    and summed per (user, genre) with partial aggregation; genres are ranked per user
+    by rating count desc, mean desc, name asc, keeping the first ``top`` (NULL or 0: all).
+    """
+    limit = check_limit(top)
+    per_user_movie = (
+        ratings.where(F.col("rating").isNotNull())
+        .groupBy("userId", "movieId")
+        .agg(F.sum("rating").alias("s"), F.count("rating").alias("c"))
+    )
+    # Repeated pairs are removed after the join, on rows partitioned by movieId.
+    joined = per_user_movie.join(movie_genre_pairs(movies), "movieId").distinct()
+    per_genre = joined.groupBy("userId", "genre").agg(
+        F.sum("c").alias("ratings"), (F.sum("s") / F.sum("c")).alias("rating")
+    )
+    order = [F.col("ratings").desc(), F.col("rating").desc(), F.col("genre").asc()]
+    ranked = rank_within(per_genre, ["userId"], order, "rank", limit)
+    return ranked.select("userId", "rank", "genre", "ratings", "rating")
+
+
+def user_genre_profile_job(spark: SparkSession, data_dir: str, top: int | None = 3) -> DataFrame:
+    return user_genre_profile(read_movies(spark, data_dir), read_ratings(spark, data_dir), top)
+
+
 def genre_rating_summary(movies: DataFrame, ratings: DataFrame) -> DataFrame:
     """Per genre: rated movies, their non-NULL ratings and the pooled mean rating."""
     sums = rating_sum_count(ratings.select("movieId", "rating")).drop("rating")
@@ -178,3 +206,13 @@ SELECT genre, decade, CAST(rn AS INTEGER) AS rank, title, year, rating FROM (
                             ORDER BY rating DESC, year DESC, title, movieId) AS rn
   FROM entries JOIN means USING (movieId))
 WHERE rn <= 10"""
+
+USER_TOP_3_GENRES_SQL = f"""
+SELECT userId, CAST(rn AS INTEGER) AS rank, genre, ratings, rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ratings DESC, rating DESC, genre) AS rn
+  FROM (SELECT r.userId, p.genre, sum(r.c) AS ratings, sum(r.s) / sum(r.c) AS rating
+        FROM (SELECT userId, movieId, sum(rating) AS s, count(rating) AS c
+              FROM ratings WHERE rating IS NOT NULL GROUP BY userId, movieId) r
+        JOIN ({_PAIRS}) p USING (movieId)
+        GROUP BY r.userId, p.genre))
+WHERE rn <= 3"""
