@@ -12,24 +12,26 @@ from pyspark.sql import functions as F
 
 from cinerank.sources.text import strip_trailing_cr
 
-# An integer field (optional sign); Java regex.
+# Java regular expressions; \z anchors at the very end of the line (``$`` would also
+# accept a trailing line terminator).
+# An integer field (optional sign).
 INT_FIELD = r"[+-]?\d+"
 # A plain decimal number: 4, 4.5, 4. or .5
 DECIMAL_FIELD = r"[+-]?(?:\d+\.?\d*|\.\d+)"
 # One CSV field: quoted (inner quotes doubled), unquoted, or empty.
 CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
 # A whole catalogue line: exactly three CSV fields.
-MOVIE_LINE_3_FIELDS = f"^{CSV_FIELD}(?:,{CSV_FIELD}){{2}}$"
+MOVIE_LINE_3_FIELDS = f"^{CSV_FIELD}(?:,{CSV_FIELD}){{2}}\\z"
 # Catalogue line: id, title (one outer quote pair stripped), genres; greedy title.
 MOVIE_LINE_PATTERN = r'(?d)^(\d+),"?(.+[^"])"?,(.+)'
 # The star ratings a rating line may carry, written exactly: 0.5, 1.0, 1.5, ... 5.0.
 RATING_VALUES = r"(?:0\.5|[1-4]\.[05]|5\.0)"
 # A rating line: user, movie, optional rating, time.
-RATING_LINE_STRICT = f"^{INT_FIELD},{INT_FIELD},{RATING_VALUES}?,{INT_FIELD}$"
+RATING_LINE_STRICT = f"^{INT_FIELD},{INT_FIELD},{RATING_VALUES}?,{INT_FIELD}\\z"
 # Four fields: integer user, movie and time, an empty or decimal rating.
-RATING_LINE_TYPED = f"^{INT_FIELD},{INT_FIELD},(?:{DECIMAL_FIELD})?,{INT_FIELD}$"
+RATING_LINE_TYPED = f"^{INT_FIELD},{INT_FIELD},(?:{DECIMAL_FIELD})?,{INT_FIELD}\\z"
 # An integer second field and a decimal third field (further fields are ignored).
-RATING_FIELDS_2_3 = f"^[^,]*,{INT_FIELD},{DECIMAL_FIELD}(?:,|$)"
+RATING_FIELDS_2_3 = f"^[^,]*,{INT_FIELD},{DECIMAL_FIELD}(?:,|\\z)"
 
 MOVIE_FIELDS_DDL = "movieId STRING, title STRING, genres STRING"
 CSV_OPTIONS = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
@@ -40,11 +42,11 @@ def _c(c: Column | str) -> Column:
 
 
 def is_int(field: Column) -> Column:
-    return F.coalesce(field.rlike(f"^{INT_FIELD}$"), F.lit(False))
+    return F.coalesce(field.rlike(f"^{INT_FIELD}\\z"), F.lit(False))
 
 
 def is_decimal(field: Column) -> Column:
-    return F.coalesce(field.rlike(f"^{DECIMAL_FIELD}$"), F.lit(False))
+    return F.coalesce(field.rlike(f"^{DECIMAL_FIELD}\\z"), F.lit(False))
 
 
 def csv_fields(line: Column | str, ddl: str = MOVIE_FIELDS_DDL) -> Column:
