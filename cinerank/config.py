@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 #   shuffle stage (adaptive threshold), never from a planning-time estimate that an
 #   explode or a filter can get wrong by orders of magnitude.
 # * Partition sizes target ~256 MB so a task's share of a 100 TB input fits in memory.
+# * Checkpoint files of DataFrames that are no longer referenced are removed by Spark.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
@@ -23,6 +24,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
