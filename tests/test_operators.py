@@ -211,3 +211,33 @@ def test_flagship_orders_ties_by_title_ascending(spark):
     ratings = spark.createDataFrame([(1, 1, 5.0, 0), (1, 2, 5.0, 0)], RATINGS)
     got = [r.title for r in top_movies(movies, ratings, n=10).collect()]
     assert got == ["Scooby-Doo! Abracadabra-Doo", "Scooby-Doo! Curse of the Lake Monster"]
+
+
+def test_request_function_patterns(spark):
+    from cinerank.plans import warehouse
+
+    # A small serving table made up for the test.
+    spark.createDataFrame(
+        [
+            ("Drama", "Ёлка", 1995, 4.0),
+            ("drama", None, 1995, 5.0),
+            ("Comedy", "Heat", 2001, 3.5),
+            ("Docu-Drama", "Cold", 1999, 4.0),
+            ("Comedy", "Late", 2020, 5.0),
+        ],
+        "genre STRING, title STRING, movie_year INT, rating FLOAT",
+    ).createOrReplaceTempView("serving_test_rows")
+    warehouse.create_database(spark, "srv_request_test")
+    got = warehouse.answer_request(
+        spark, "serving_test_rows", "DRAMA|^com|DRAMA", 1990, 2010, "ё|.", 10, serving="srv_request_test", echo=False
+    )
+    rows = sorted(map(tuple, got.select("position", "rank", "genre", "title").collect()))
+    # Equal ratings: the later year ranks first; NULL titles and 2020 never match.
+    assert rows == [
+        (1, 1, "Docu-Drama", "Cold"),
+        (1, 2, "Drama", "Ёлка"),
+        (2, 1, "Comedy", "Heat"),
+        (3, 1, "Docu-Drama", "Cold"),
+        (3, 2, "Drama", "Ёлка"),
+    ]
+    assert spark.table("srv_request_test.response").count() == 0
