@@ -241,3 +241,21 @@ def test_request_function_patterns(spark):
         (3, 2, "Drama", "Ёлка"),
     ]
     assert spark.table("srv_request_test.response").count() == 0
+
+
+def test_empty_inputs(spark):
+    from cinerank.operators.filters import clamped_year_bounds
+    from cinerank.plans.rankings import top_movies_rounded
+
+    movies = spark.createDataFrame([], MOVIES)
+    ratings = spark.createDataFrame([], RATINGS)
+    assert top_movies(movies, ratings, n=10).count() == 0
+    assert top_movies(movies, ratings, n=None).count() == 0
+    assert top_movies_rounded(movies, ratings, "Drama|Comedy", n=5).count() == 0
+    assert top_movies_pooled(movies, ratings).count() == 0
+    empty = spark.createDataFrame([], "g STRING, v INT")
+    assert ranking.number_rows(empty, [F.col("v").asc()], ["g"]).count() == 0
+    assert ranking.top_k(empty, [F.col("v").asc()], 5).count() == 0
+    assert clamped_year_bounds(None, None, 2024) == (1895, 2024)
+    assert clamped_year_bounds(1990, 1980, 2024) == (1990, 2024)
+    assert clamped_year_bounds(1800, 2000, 2024) == (1895, 2000)
