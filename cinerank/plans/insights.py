@@ -2,6 +2,8 @@
 
 * ``top_movies_min_votes``: the flagship ranking restricted to movies with at least a
   given number of ratings, so a single five-star vote cannot top a genre.
+* ``top_movies_weighted``: the flagship ranking on a vote-weighted mean pulled toward
+  the genre's mean, so few votes rank by evidence rather than luck.
 * ``top_movies_by_decade``: the flagship ranking per genre and release decade.
 * ``user_genre_profile``: each user's most rated genres with their mean rating.
 * ``genre_rating_summary``: per genre, how many rated movies it has, how many ratings
@@ -74,6 +76,36 @@ def top_movies_min_votes_job(
     )
 
 
+def top_movies_weighted(
+    movies: DataFrame, ratings: DataFrame, prior_votes: int = 20, n: int | None = 10
+) -> DataFrame:
+    """Top ``n`` per genre on a vote-weighted mean: ``(genre, rank, title, year, rating, votes, weighted)``.
+
+    ``weighted = (votes * rating + prior_votes * genre_mean) / (votes + prior_votes)``,
+    where ``genre_mean`` pools every rating of the genre's rated entries. A movie with
+    few votes is pulled toward its genre's mean; one with many keeps its own. The genre
+    means come from one partially aggregated pass over the per-movie sums.
+    """
+    limit = check_limit(n)
+    sums = rating_sum_count(ratings.select("movieId", "rating")).withColumnRenamed("rating_count", "votes")
+    entries = filtered_entries(movies).join(sums, "movieId").distinct()
+    genre_means = entries.groupBy("genre").agg(
+        (F.sum("rating_sum") / F.sum("votes")).alias("genre_mean")
+    )
+    weighted = entries.join(genre_means, "genre").withColumn(
+        "weighted",
+        (F.col("votes") * F.col("rating") + F.lit(prior_votes) * F.col("genre_mean"))
+        / (F.col("votes") + F.lit(prior_votes)),
+    )
+    order = [F.col("weighted").desc(), F.col("year").desc(), F.col("title").asc(), F.col("movieId").asc()]
+    ranked = rank_within(weighted, ["genre"], order, "rank", limit)
+    return ranked.select("genre", "rank", "title", "year", "rating", "votes", "weighted").orderBy("genre", "rank")
+
+
+def top_movies_weighted_job(spark: SparkSession, data_dir: str, prior_votes: int = 20, n: int | None = 10) -> DataFrame:
+    return top_movies_weighted(read_movies(spark, data_dir), read_ratings(spark, data_dir), prior_votes, n)
+
+
 def top_movies_by_decade(movies: DataFrame, ratings: DataFrame, n: int | None = 10) -> DataFrame:
     """Top ``n`` movies per genre and release decade: ``(genre, decade, rank, title, year, rating)``.
 
@@ -216,3 +248,22 @@ SELECT userId, CAST(rn AS INTEGER) AS rank, genre, ratings, rating FROM (
         JOIN ({_PAIRS}) p USING (movieId)
         GROUP BY r.userId, p.genre))
 WHERE rn <= 3"""
+
+TOP_10_WEIGHTED_PRIOR_20_SQL = r"""
+WITH entries AS (
+  SELECT DISTINCT movieId, title, year, genre FROM (
+    SELECT movieId, trim(regexp_extract(title, '(?s)^(.*)\((?:\d{4}-)?(\d{4})\) *$', 1), ' ') AS title,
+           CAST(NULLIF(regexp_extract(title, '(?s)^(.*)\((?:\d{4}-)?(\d{4})\) *$', 2), '') AS INTEGER) AS year,
+           unnest(string_split(genres, '|')) AS genre
+    FROM movies)
+  WHERE year IS NOT NULL AND trim(genre, ' ') <> '' AND genre <> '(no genres listed)'),
+sums AS (SELECT movieId, sum(rating) AS s, count(rating) AS votes FROM ratings GROUP BY movieId HAVING count(rating) > 0),
+rated AS (SELECT e.*, s.s, s.votes, s.s / s.votes AS rating FROM entries e JOIN sums s USING (movieId)),
+genre_means AS (SELECT genre, sum(s) / sum(votes) AS genre_mean FROM rated GROUP BY genre),
+weighted AS (
+  SELECT r.*, (r.votes * r.rating + 20 * g.genre_mean) / (r.votes + 20) AS weighted
+  FROM rated r JOIN genre_means g USING (genre))
+SELECT genre, CAST(rn AS INTEGER) AS rank, title, year, rating, votes, weighted FROM (
+  SELECT *, row_number() OVER (PARTITION BY genre ORDER BY weighted DESC, year DESC, title, movieId) AS rn
+  FROM weighted)
+WHERE rn <= 10"""
