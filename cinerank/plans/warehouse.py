@@ -79,8 +79,16 @@ def insert_select(spark: SparkSession, table: str, columns: Sequence[str], rows:
 
 
 def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """(Re)register ``name`` as an external table over existing files; data is never touched."""
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    """(Re)register ``name`` as an external table over existing files; data is never touched.
+
+    An existing table of that name is replaced only if it is external too (dropping it
+    removes metadata only); a managed table is refused rather than dropped.
+    """
+    if spark.catalog.tableExists(name):
+        kind = spark.catalog.getTable(name).tableType
+        if kind != "EXTERNAL":
+            raise ValueError(f"{name} exists as a {kind.lower()} table; refusing to replace it")
+        spark.sql(f"DROP TABLE {name}")
     spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
 
 
