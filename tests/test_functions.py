@@ -111,3 +111,20 @@ def test_decomposed_accent_is_different_text(spark):
     df = spark.createDataFrame([(decomposed,), (composed,)], "s STRING")
     got = [r[0] for r in df.select(patterns.matches("s", "CAF\u00c9", "search_nocase")).collect()]
     assert got == [False, True]
+
+
+def test_sql_title_functions_from_sql_and_dataframes(spark):
+    from pyspark.sql import functions as F
+
+    from cinerank.plans.sql_query import register_title_functions
+
+    register_title_functions(spark)
+    df = spark.createDataFrame([('"Heat" (1995) uncut (1995)',), ("Plain",), (None,)], "raw STRING")
+    via_df = df.select(F.call_function("get_title", "raw"), F.call_function("get_year", "raw")).collect()
+    df.createOrReplaceTempView("raw_titles")
+    via_sql = spark.sql("SELECT get_title(raw), get_year(raw) FROM raw_titles").collect()
+    assert [tuple(r) for r in via_df] == [tuple(r) for r in via_sql] == [
+        ("Heat  uncut", 1995),
+        ("Plain", None),
+        (None, None),
+    ]
