@@ -63,6 +63,24 @@ def filtered_entries(
     return entries
 
 
+# A filtered request whose catalogue side has at most this many movie ids prunes the
+# ratings log with a broadcast of those ids before aggregating it (8 bytes per id).
+PRUNE_MAX_IDS = 5_000_000
+
+
+def prune_ratings(ratings: DataFrame, entries: DataFrame, max_ids: int | None = None) -> DataFrame:
+    """Keep only the ratings of movies that ``entries`` can still rank.
+
+    The id set is counted first; it is broadcast into a semi join only when that count
+    is at most ``max_ids``, otherwise the ratings are left whole (the later join drops
+    the rest). Either way the result is the same; pruning only saves shuffle volume.
+    """
+    ids = entries.select("movieId").distinct()
+    if ids.count() <= (PRUNE_MAX_IDS if max_ids is None else max_ids):
+        return ratings.join(F.broadcast(ids), "movieId", "left_semi")
+    return ratings
+
+
 def rated_entries(
     movies: DataFrame,
     ratings: DataFrame,
@@ -75,11 +93,14 @@ def rated_entries(
     """Distinct usable entries ``(movieId, title, year, genre)`` with their mean ``rating``.
 
     Titles without a year, blank genres, the no-genres marker and unrated movies drop.
+    With any filter the ratings are first pruned to the movies that pass it
+    (:func:`prune_ratings`).
     """
-    means = avg_rating(ratings.select("movieId", "rating"))
-    return entries_with_means(
-        filtered_entries(movies, genres, year_from, year_to, title_regex, title_mode), means
-    )
+    entries = filtered_entries(movies, genres, year_from, year_to, title_regex, title_mode)
+    ratings = ratings.select("movieId", "rating")
+    if normalize_genre_request(genres) or title_regex or year_from is not None or year_to:
+        ratings = prune_ratings(ratings, entries)
+    return entries_with_means(entries, avg_rating(ratings))
 
 
 def entries_with_means(entries: DataFrame, means: DataFrame) -> DataFrame:
