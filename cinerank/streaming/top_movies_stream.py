@@ -5,7 +5,8 @@ Design:
 * The catalogue is static; its usable entries are parsed once, kept (memory and
   disk) for the life of the query and joined in every micro-batch.
 * The ratings stream is aggregated by Spark's stateful streaming aggregation into a
-  mergeable ``(rating_sum, rating_count)`` per movie. There is no event-time window and
+  mergeable ``(rating_sum, rating_count)`` per movie; with a filtered request only the
+  candidate movies' ratings reach the state (stream-static semi join). There is no event-time window and
   no watermark, so a late rating is never dropped: it simply updates its movie's
   totals whenever it arrives. The state is one row per movie, not per rating.
 * Every micro-batch sees the updated totals (complete mode), turns them into means,
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinerank.plans.top_movies import entries_with_means, filtered_entries, rank_top
+from cinerank.plans.top_movies import entries_with_means, filtered_entries, prune_ratings, rank_top
 from cinerank.sources.tables import RATINGS_SCHEMA
 
 
@@ -63,6 +64,10 @@ def start_top_movies_stream(
     # The static side is parsed once and kept for every micro-batch; a lost block is
     # recomputed from the catalogue, which does not change.
     entries = filtered_entries(movies, genres, year_from, year_to, title_regex).persist(StorageLevel.MEMORY_AND_DISK)
+    if genres or title_regex or year_from is not None or year_to:
+        # Only candidate movies need state: prune the stream with the (size-checked)
+        # broadcast of their ids, a stream-static semi join.
+        ratings_stream = prune_ratings(ratings_stream, entries)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         means = totals.where(F.col("rating_count") > 0).select(
