@@ -3,7 +3,9 @@
 Plan shape (see ``explain``):
 
 1. Ratings are aggregated to one mean per movie (partial aggregation in every map
-   task, one shuffle on ``movieId``); only ``movieId`` and ``rating`` are read.
+   task, one shuffle on ``movieId``); only ``movieId`` and ``rating`` are read. With a
+   filter, the ratings are first pruned to the candidate movies by a broadcast semi
+   join whose id count is checked beforehand.
 2. Catalogue rows are parsed (title/year), filtered on year and title, their genre
    lists cleaned and filtered *before* exploding into entries.
 3. Entries join the means on ``movieId``; identical entries are removed after the
