@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 
 from cinerank.config import ensure_checkpoint_dir
 
-# Spark applies the group limit before the shuffle for N up to this many rows
-# (spark.sql.optimizer.windowGroupLimitThreshold).
+# Spark applies the group limit before the shuffle for N up to this many rows; the
+# session's spark.sql.optimizer.windowGroupLimitThreshold overrides it.
 WINDOW_LIMIT_MAX = 1000
 # A per-partition offset table up to this many rows is broadcast; beyond it the
 # join back shuffles.
@@ -96,7 +96,8 @@ def rank_within(
     Ties at the cut are broken by the order, never extended. The rank is an INT.
     """
     limit = check_limit(limit)
-    if limit is not None and limit <= WINDOW_LIMIT_MAX:
+    threshold = int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", str(WINDOW_LIMIT_MAX)))
+    if limit is not None and limit <= threshold:
         w = Window.partitionBy(*group).orderBy(*order)
         return df.withColumn(out, F.row_number().over(w)).where(F.col(out) <= limit)
     numbered = number_rows(df, order, group, out).withColumn(out, F.col(out).cast("int"))
