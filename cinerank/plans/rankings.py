@@ -133,7 +133,7 @@ def top_movies_rounded(
     wanted = F.array(*[F.lit(g) for g in requested if g != NO_GENRES])
     tokens = F.filter(F.array_distinct(split_genres("genres")), lambda g: F.array_contains(wanted, g))
     entries = parsed.select("movieId", "title", "year", F.explode(tokens).alias("genre"))
-    means = scores.avg_rating_rounded(prune_ratings(ratings.select("movieId", "rating"), entries))
+    means = scores.avg_rating_rounded(prune_ratings(ratings.select("movieId", "rating"), entries, movies))
     rated = entries.join(means, "movieId").distinct()
     ranked = ranking.rank_within(rated, ["genre"], rating_order(), "rank", ranking.check_limit(n))
     placed = ranking.sort_by_request(ranked, requested)
@@ -202,7 +202,7 @@ def top_movies_pooled(
         wanted = F.array(*[F.lit(g) for g in genres])
         tokens = F.filter(tokens, lambda g: F.array_contains(wanted, g))
     entries = parsed.select("movieId", "title", "year", F.explode(tokens).alias("genre"))
-    pooled = scores.pooled_avg(entries, prune_ratings(ratings.select("movieId", "rating"), entries))
+    pooled = scores.pooled_avg(entries, prune_ratings(ratings.select("movieId", "rating"), entries, movies))
     order = [F.col("rate").desc(), F.col("year").desc(), F.col("title").asc()]
     if n == 0:
         return pooled.limit(0).select("genre", F.lit(0).alias("rank"), "title", "year", "rate")

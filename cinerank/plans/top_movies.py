@@ -70,15 +70,20 @@ def filtered_entries(
 PRUNE_MAX_IDS = 5_000_000
 
 
-def prune_ratings(ratings: DataFrame, entries: DataFrame, max_ids: int | None = None) -> DataFrame:
+def prune_ratings(
+    ratings: DataFrame, entries: DataFrame, catalogue: DataFrame | None = None, max_ids: int | None = None
+) -> DataFrame:
     """Keep only the ratings of movies that ``entries`` can still rank.
 
-    The id set is counted first; it is broadcast into a semi join only when that count
-    is at most ``max_ids``, otherwise the ratings are left whole (the later join drops
-    the rest). Either way the result is the same; pruning only saves shuffle volume.
+    The candidate ids are broadcast into a semi join only when their number is proven
+    to be at most ``max_ids``: first by the row count of the ``catalogue`` they come
+    from (a count of the raw table, answered from file metadata), else by counting the
+    distinct candidates. Beyond the bound the ratings are left whole (the later join
+    drops the rest). Either way the result is the same; pruning only saves shuffle.
     """
+    limit = PRUNE_MAX_IDS if max_ids is None else max_ids
     ids = entries.select("movieId").distinct()
-    if ids.count() <= (PRUNE_MAX_IDS if max_ids is None else max_ids):
+    if (catalogue is not None and catalogue.count() <= limit) or ids.count() <= limit:
         return ratings.join(F.broadcast(ids), "movieId", "left_semi")
     return ratings
 
@@ -101,7 +106,7 @@ def rated_entries(
     entries = filtered_entries(movies, genres, year_from, year_to, title_regex, title_mode)
     ratings = ratings.select("movieId", "rating")
     if normalize_genre_request(genres) or title_regex or year_from is not None or year_to:
-        ratings = prune_ratings(ratings, entries)
+        ratings = prune_ratings(ratings, entries, movies)
     return entries_with_means(entries, avg_rating(ratings))
 
 

@@ -67,7 +67,7 @@ def start_top_movies_stream(
     if genres or title_regex or year_from is not None or year_to:
         # Only candidate movies need state: prune the stream with the (size-checked)
         # broadcast of their ids, a stream-static semi join.
-        ratings_stream = prune_ratings(ratings_stream, entries)
+        ratings_stream = prune_ratings(ratings_stream, entries, movies)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         means = totals.where(F.col("rating_count") > 0).select(
