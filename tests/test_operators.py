@@ -259,3 +259,19 @@ def test_empty_inputs(spark):
     assert clamped_year_bounds(None, None, 2024) == (1895, 2024)
     assert clamped_year_bounds(1990, 1980, 2024) == (1990, 2024)
     assert clamped_year_bounds(1800, 2000, 2024) == (1895, 2000)
+
+
+def test_ratings_pruning_keeps_results_and_respects_its_bound(spark):
+    from cinerank.plans.top_movies import filtered_entries, prune_ratings
+
+    movies, ratings = catalogue(spark)
+    entries = filtered_entries(movies, genres=["Western"])
+    pruned = prune_ratings(ratings, entries, movies)
+    assert sorted(r.movieId for r in pruned.collect()) == [8, 9]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "LeftSemi" in plan
+    unpruned = prune_ratings(ratings, entries, movies, max_ids=0)
+    assert unpruned.count() == ratings.count()
+    assert top_movies(movies, ratings, n=5, genres="Western").collect() == top_movies(
+        movies, unpruned, n=5, genres="Western"
+    ).collect()
