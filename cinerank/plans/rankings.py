@@ -270,7 +270,7 @@ def top_movies_nested_lines(
     if genre_regex:
         tokens = F.filter(tokens, lambda g: g.rlike("^(?:" + genre_regex + ")"))
     entries = parsed.select("movieId", "title", "year", F.explode(tokens).alias("genre"))
-    sums = scores.rating_sum_count(parse_rating_lines(rating_lines))
+    sums = scores.rating_sum_count(prune_ratings(parse_rating_lines(rating_lines), entries))
     rated = entries.join(sums.select("movieId", "rating"), "movieId").distinct()
     return ranking.top_n_nested(rated, n)
 
