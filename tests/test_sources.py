@@ -176,3 +176,26 @@ def test_validate_and_quarantine_outputs(spark):
         ("movies", 2, "x8,Bad,War"), ("movies", 3, ""), ("ratings", 12, "1,7,9.0,100")
     ]
     assert out["checked"].count() == 6
+
+
+def test_csv_profile_inference_and_count(spark):
+    content = "small,big,real,text\n1,3000000000,1.5,a\n2,4,2.0,\n,5,,x y\n"
+    path = write_text(scratch() + "/p.csv/part-0.txt", content)
+    got = [tuple(r) for r in files.csv_profile(spark, os.path.dirname(path)).collect()]
+    assert got == [
+        (1, "small", "int", 4),
+        (2, "big", "bigint", 4),
+        (3, "real", "double", 4),
+        (4, "text", "string", 4),
+    ]
+
+
+def test_parquet_round_trips_through_csv(spark):
+    src = scratch() + "/sheet.parquet"
+    rows = [("Имя, Фамилия", "около 40", "Озёрск", 84194101252.0), (None, "30", None, None), ("A", None, "B", 1e-7)]
+    spark.createDataFrame(rows, "person_name STRING, age STRING, city STRING, phone_number DOUBLE").write.parquet(src)
+    csv_path = scratch() + "/sheet.csv"
+    back = files.parquet_to_csv(spark, src, csv_path)
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
+    again = files.csv_to_parquet(spark, csv_path, scratch() + "/again.parquet")
+    assert again.count() == 3
