@@ -82,3 +82,27 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     """Hashes of all words with A-Z lower-cased, and per text the index of its first word."""
     starts, ends, first = word_spans(data, offsets)
     return span_hashes(_BYTE_CODE[data], starts, ends), first
+
+
+def key_counts(keys: Iterator[np.ndarray], limit: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Distinct keys with their counts; handed on whenever more than ``limit`` are held."""
+    parts, held = [], 0
+    for some in keys:
+        parts.append(np.unique(some, return_counts=True))
+        held += len(parts[-1][0])
+        if held > 2 * limit:
+            parts = [_summed(parts)]
+            held = len(parts[0][0])
+            if held > limit:
+                yield parts.pop()
+                held = 0
+    if parts:
+        yield _summed(parts)
+
+
+def _summed(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    keys, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    order = np.argsort(keys, kind="stable")
+    keys, counts = keys[order], counts[order]
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[first], np.add.reduceat(counts, first) if len(first) else counts
