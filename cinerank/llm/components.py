@@ -1,0 +1,33 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def connected_components(links: DataFrame, folder: str) -> DataFrame:
+    """For links (a, b) between long ids: id and component, the smallest id reachable.
+
+    Every round hangs each node's larger neighbours, then its smaller ones, below the
+    smallest of them, until all components are stars. Rounds are written below
+    ``folder``, so a lost executor costs one round; no list of neighbours is ever built.
+    Only ids whose component is another id are returned.
+    """
+    spark = links.sparkSession
+    down = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
+    edges, before, step = links.where("a != b").select(*down).distinct(), None, 0
+    while True:
+        edges.write.parquet(f"{folder}/{step}")
+        edges = spark.read.parquet(f"{folder}/{step}")
+        state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
+        before, step = state, step + 1
+        both = edges.union(edges.select("b", "a"))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
+        hung = hung.where("a != b").distinct()
+        least = hung.groupBy("a").agg(F.min("b").alias("m"))
+        hung = hung.join(least, "a")
+        edges = hung.select("a", F.col("m").alias("b")).union(hung.where("b != m").select("b", "m")).distinct()
