@@ -204,18 +204,16 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     rest = written(neighbours(forest(sets), similarity), "candidates")
     texts = written(texts_of(rest, docs), "texts")
 
-    found, links = rest, spark.createDataFrame([], "a long, b long")
     best = F.max_by(F.struct("a", "b"), F.struct("alike", "a", "b")).alias("p")
-    for turn in range(3):
-        if turn == 0:
-            chosen = rest.groupBy("a").agg(best).select("p.*").union(rest.groupBy("b").agg(best).select("p.*")).distinct()
-        elif turn == 1:
-            chosen = between(rest, components).select("a", "b")
-        else:
-            chosen = written(to_hubs(found, components, sets, similarity - SLACK), "to_hubs")
-        links = links.union(written(linked(chosen, texts, similarity), f"links{turn}"))
-        components = connected_components(links, f"{folder}/components{turn}")
-        rest = rest.join(chosen, ["a", "b"], "left_anti")
+    tried = rest.groupBy("a").agg(best).select("p.*").union(rest.groupBy("b").agg(best).select("p.*")).distinct()
+    links = written(linked(tried, texts, similarity), "links0")
+    components = connected_components(links, f"{folder}/components0")
+    apart = written(between(rest, components).select("a", "b", "alike"), "apart")
+    links = links.union(written(linked(apart.join(tried, ["a", "b"], "left_anti"), texts, similarity), "links1"))
+    components = connected_components(links, f"{folder}/components1")
+    central = written(hubs(rest, components, sets, similarity - SLACK), "hubs")
+    links = links.union(written(linked(to_hubs(apart, components, central), texts, similarity), "links2"))
+    components = connected_components(links, f"{folder}/components2")
     of_set = sets.join(components, "id", "left").select(*whole, F.coalesce("component", "id").alias("component"))
     of_set = written(of_set, "of_set")
     component = F.coalesce("component", "doc_id")
@@ -232,18 +230,21 @@ def between(pairs: DataFrame, components: DataFrame) -> DataFrame:
     return pairs.where("ca != cb")
 
 
-def to_hubs(found: DataFrame, components: DataFrame, sets: DataFrame, least: float) -> DataFrame:
-    """For candidates that lie between two components, each document with the other's central
-    members: those with most exact copies, and among them those most like their neighbours."""
+def hubs(found: DataFrame, components: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """The central documents of each component: those with most exact copies, and among
+    them those most like their neighbours."""
     ends = found.select(F.col("a").alias("id"), "alike").union(found.select("b", "alike"))
     central = ends.groupBy("id").agg(F.sum(F.col("alike") - least).alias("weight")).join(components, "id", "left")
-    central = central.withColumn("component", F.coalesce("component", "id"))
-    central = central.join(sets.select("id", "copies"), "id")
+    central = central.withColumn("component", F.coalesce("component", "id")).join(sets.select("id", "copies"), "id")
     by_weight = Window.partitionBy("component").orderBy(F.desc("copies"), F.desc("weight"), "id")
-    hubs = central.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= HUBS)
-    rest = between(found, components)
+    return central.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= HUBS).select("component", "id")
+
+
+def to_hubs(apart: DataFrame, components: DataFrame, central: DataFrame) -> DataFrame:
+    """For candidates that lie between two components, each document with the other's hubs."""
+    rest = between(apart, components)
     outside = rest.select(F.col("a").alias("x"), F.col("cb").alias("component")).union(rest.select("b", "ca"))
-    pairs = outside.distinct().join(hubs.select("component", "id"), "component").where("x != id")
+    pairs = outside.distinct().join(central, "component").where("x != id")
     return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
 
