@@ -27,6 +27,8 @@ FILTER_BUCKETS = 1 << 22
 
 def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """Chunks long enough to remove: text, place in the text, start, end (without the last line break), hash."""
+    if not len(data):
+        return (*[np.zeros(0, np.int64)] * 4, np.zeros(0, np.uint64))
     starts = np.unique(np.concatenate((offsets[:-1], np.flatnonzero(data == 0x0A) + 1)))
     starts = starts[starts < len(data)]
     text = np.searchsorted(offsets, starts, side="right") - 1
