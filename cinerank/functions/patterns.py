@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Letters and digits of any script and the underscore; combining marks end a word.
+WORD_CHARACTER = r"[\p{L}\p{Nd}_]"
 MATCH_MODES = ("search", "search_nocase", "prefix", "leading_word")
 
 
@@ -24,8 +26,8 @@ def regex_for(pattern: str, mode: str = "search") -> str:
     if mode == "prefix":
         return "^(?:" + pattern + ")"
     if mode == "leading_word":
-        # (?U): \b and \w follow Unicode letters and digits of any script.
-        return "(?U)^(?:" + pattern + r")\b"
+        # (?U): \w in the user's pattern follows letters and digits of any script.
+        return f"(?U)^(?:{pattern})(?:(?<={WORD_CHARACTER})(?!{WORD_CHARACTER})|(?<!{WORD_CHARACTER})(?={WORD_CHARACTER}))"
     raise ValueError(f"unknown match mode {mode!r}; expected one of {MATCH_MODES}")
 
 

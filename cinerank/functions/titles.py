@@ -31,11 +31,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Group 1: the text before the year suffix, group 2: the (end) year.
-SPAN_PATTERN = r"^(.*)\((?:\d{4}-)?(\d{4})\) *$"
+SPAN_PATTERN = r"^(.*)\((?:\d{4}-)?(\d{4})\) *\z"
 # A final "(YYYY)" with at least one character before it and nothing after.
-FINAL_YEAR_PATTERN = r"^(.+)\((\d{4})\)$"
+FINAL_YEAR_PATTERN = r"^(.+)\((\d{4})\)\z"
 # As above, with a space required before the parenthesis.
-STRICT_PATTERN = r"^(.+) \((\d{4})\)$"
+STRICT_PATTERN = r"^(.+) \((\d{4})\)\z"
 # The last "(YYYY)" anywhere (greedy prefix).
 LAST_YEAR_PATTERN = r"^.*\((\d{4})\)"
 # The last space-led "(YYYY)" with text before it; the rest of the title is dropped.

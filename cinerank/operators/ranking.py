@@ -27,9 +27,6 @@ from cinerank.config import ensure_checkpoint_dir
 # Spark applies the group limit before the shuffle for N up to this many rows; the
 # session's spark.sql.optimizer.windowGroupLimitThreshold overrides it.
 WINDOW_LIMIT_MAX = 1000
-# A per-partition offset table up to this many rows is broadcast; beyond it the
-# join back shuffles.
-OFFSETS_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def check_limit(n: int | None) -> int | None:
@@ -70,16 +67,17 @@ def number_rows(
     )
     # Rows of the same group in earlier partitions come first.
     w = Window.partitionBy(*gkey).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    # The offsets are a deterministic aggregate of the checkpointed rows, so caching
-    # them is safe: a lost block is recomputed to the same values.
     offsets = stats.select(
-        "_part", *gkey, "_first", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before")
-    ).cache()
-    # The offset table has at most (partitions + groups) rows; broadcast it only
-    # when that count is checked to be small.
-    if offsets.count() <= OFFSETS_BROADCAST_MAX_ROWS:
-        offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, ["_part", *gkey])
+        F.col("_part").alias("_in"),
+        *(F.col(g).alias(f"_of_{i}") for i, g in enumerate(gkey)),
+        "_first",
+        F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_before"),
+    )
+    # A group may be NULL, so groups are compared null-safely.
+    same = F.col("_part") == F.col("_in")
+    for i, g in enumerate(gkey):
+        same &= tagged[g].eqNullSafe(F.col(f"_of_{i}"))
+    joined = tagged.join(offsets, same).drop("_in", *(f"_of_{i}" for i in range(len(gkey))))
     numbered = joined.withColumn(out, F.col("_before") + F.col("_idx") - F.col("_first") + 1)
     return numbered.drop("_part", "_idx", "_first", "_before")
 

@@ -35,7 +35,7 @@ def rating_order() -> list[Column]:
 
 def normalize_genre_request(genres: str | Iterable[str] | None) -> list[str] | None:
     """A genre request as a list of exact names; a string is split on ``|``. Empty means all."""
-    if genres is None:
+    if not genres:
         return None
     names = genres.split("|") if isinstance(genres, str) else list(genres)
     return names or None
@@ -51,43 +51,20 @@ def filtered_entries(
 ) -> DataFrame:
     """Usable, dated entries ``(movieId, title, year, genre)`` passing the supplied filters.
 
-    Filters given as NULL or empty (and ``year_to`` 0) are off. Entries may repeat; they
+    Filters given as NULL, and empty genres or patterns, are off. Entries may repeat; they
     are made distinct after the join with the means.
     """
     wanted = normalize_genre_request(genres)
     entries = genre_entries(movies, title_mode, wanted_genres=wanted, distinct=False)
     if year_from is not None:
         entries = entries.where(F.col("year") >= year_from)
-    if year_to:
+    if year_to is not None:
         entries = entries.where(F.col("year") <= year_to)
     if title_regex:
         entries = entries.where(matches("title", title_regex, "search"))
     return entries
 
 
-# A filtered request whose catalogue side has at most this many movie ids prunes the
-# ratings log with a broadcast of those ids before aggregating it (8 bytes per id).
-PRUNE_MAX_IDS = 5_000_000
-
-
-def prune_ratings(
-    ratings: DataFrame, entries: DataFrame, catalogue: DataFrame | None = None, max_ids: int | None = None
-) -> DataFrame:
-    """Keep only the ratings of movies that ``entries`` can still rank.
-
-    The candidate ids are broadcast into a semi join only when their number is proven
-    to be at most ``max_ids``: first by the row count of the ``catalogue`` they come
-    from (a count of the raw table, answered from file metadata), else by counting the
-    distinct candidates. Beyond the bound the ratings are left whole (the later join
-    drops the rest). Either way the result is the same; pruning only saves shuffle.
-    """
-    limit = PRUNE_MAX_IDS if max_ids is None else max_ids
-    ids = entries.select("movieId").distinct()
-    if (catalogue is not None and catalogue.count() <= limit) or ids.count() <= limit:
-        return ratings.join(F.broadcast(ids), "movieId", "left_semi")
-    return ratings
-
-
 def rated_entries(
     movies: DataFrame,
     ratings: DataFrame,
@@ -100,14 +77,9 @@ def rated_entries(
     """Distinct usable entries ``(movieId, title, year, genre)`` with their mean ``rating``.
 
     Titles without a year, blank genres, the no-genres marker and unrated movies drop.
-    With any filter the ratings are first pruned to the movies that pass it
-    (:func:`prune_ratings`).
     """
     entries = filtered_entries(movies, genres, year_from, year_to, title_regex, title_mode)
-    ratings = ratings.select("movieId", "rating")
-    if normalize_genre_request(genres) or title_regex or year_from is not None or year_to:
-        ratings = prune_ratings(ratings, entries, movies)
-    return entries_with_means(entries, avg_rating(ratings))
+    return entries_with_means(entries, avg_rating(ratings.select("movieId", "rating")))
 
 
 def entries_with_means(entries: DataFrame, means: DataFrame) -> DataFrame:

@@ -31,11 +31,6 @@ RAW_RATINGS_COLUMNS = "user_id BIGINT, movie_id BIGINT, rating DOUBLE, time_stam
 RAW_MOVIES_COLUMNS = "movie_id BIGINT, title STRING, genres STRING"
 SERVING_COLUMNS = "genre STRING, title STRING, movie_year INT, rating FLOAT"
 RESPONSE_COLUMNS = "position INT, rank INT, genre STRING, title STRING, movie_year INT, rating FLOAT"
-# Staging tables are bucketed by movie id, so the mean-rating aggregation and the
-# movie join read the bucket layout instead of shuffling. Pick the count so that one
-# bucket file is a few hundred MB at the expected volume.
-STAGING_BUCKETS = 16
-
 
 
 def strict_title_sql(raw: str) -> str:
@@ -57,15 +52,14 @@ def create_database(spark: SparkSession, name: str, location_root: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/{name}.db'")
 
 
-def ensure_table(spark: SparkSession, name: str, columns: str, bucket_by: str | None = None, buckets: int = STAGING_BUCKETS) -> None:
-    """Create a typed Parquet table if absent, optionally bucketed by one column."""
-    layout = f" CLUSTERED BY ({bucket_by}) INTO {buckets} BUCKETS" if bucket_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet{layout}")
+def ensure_table(spark: SparkSession, name: str, columns: str) -> None:
+    """Create a typed Parquet table if absent."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
 
 
-def refresh_table(spark: SparkSession, name: str, columns: str, bucket_by: str | None = None) -> None:
+def refresh_table(spark: SparkSession, name: str, columns: str) -> None:
     """Ensure a typed table exists and is empty, so the following load is idempotent."""
-    ensure_table(spark, name, columns, bucket_by)
+    ensure_table(spark, name, columns)
     spark.sql(f"TRUNCATE TABLE {name}")
 
 
@@ -143,7 +137,7 @@ def load_raw_ratings(spark: SparkSession, path: str, staging: str = STAGING_DB)
     """Full refresh of ``<staging>.raw_ratings`` from a ratings export; returns the table name."""
     create_database(spark, staging)
     table = f"{staging}.raw_ratings"
-    refresh_table(spark, table, RAW_RATINGS_COLUMNS, bucket_by="movie_id")
+    refresh_table(spark, table, RAW_RATINGS_COLUMNS)
     insert_select(spark, table, ["user_id", "movie_id", "rating", "time_stamp"], rating_rows_from_file(spark, path))
     return table
 
@@ -152,7 +146,7 @@ def load_raw_movies(spark: SparkSession, path: str, staging: str = STAGING_DB) -
     """Full refresh of ``<staging>.raw_movies`` (one row per id, first in file order)."""
     create_database(spark, staging)
     table = f"{staging}.raw_movies"
-    refresh_table(spark, table, RAW_MOVIES_COLUMNS, bucket_by="movie_id")
+    refresh_table(spark, table, RAW_MOVIES_COLUMNS)
     insert_select(spark, table, ["movie_id", "title", "genres"], movie_rows_first_per_id(spark, path))
     return table
 
@@ -236,7 +230,7 @@ def table_full_refresh_files(spark: SparkSession, ratings_path: str, staging: st
 # ---------------------------------------------------------------- views and inserts over Parquet tables
 
 
-def staging_views_job(spark: SparkSession, data_dir: str, staging: str = STAGING_DB) -> DataFrame:
+def staging_views_job(spark: SparkSession, data_dir: str, staging: str = "ratings_views_db") -> DataFrame:
     """Persistent and temporary views of the mean rating per movie; returns the view's rows."""
     create_database(spark, staging)
     external_table(spark, f"{staging}.ratings", table_path(data_dir, "ratings"))
@@ -261,7 +255,7 @@ def rated_movie_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def insert_select_job(spark: SparkSession, data_dir: str, serving: str = SERVING_DB) -> DataFrame:
+def insert_select_job(spark: SparkSession, data_dir: str, serving: str = "rated_titles_db") -> DataFrame:
     """Fill an emptied ``top_movies`` table by one insert naming its columns."""
     create_database(spark, serving)
     table = f"{serving}.top_movies"

@@ -18,8 +18,9 @@ from cinerank.sources.text import strip_trailing_cr
 INT_FIELD = r"[+-]?\d+"
 # A plain decimal number: 4, 4.5, 4. or .5
 DECIMAL_FIELD = r"[+-]?(?:\d+\.?\d*|\.\d+)"
-# One CSV field: quoted (inner quotes doubled), unquoted, or empty.
-CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^,"][^,]*|)'
+# One CSV field: quoted (inner quotes doubled), unquoted, or empty. The possessive groups
+# match fields of any length without recursion.
+CSV_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"][^,]*|)'
 # A whole catalogue line: exactly three CSV fields.
 MOVIE_LINE_3_FIELDS = f"^{CSV_FIELD}(?:,{CSV_FIELD}){{2}}\\z"
 # Catalogue line: id, title (one outer quote pair stripped), genres; greedy title.

@@ -1,7 +1,7 @@
 """Plain text sources: files read as lines, and the header conventions of CSV exports.
 
-A text file is read with ``spark.read.text``; the line reader splits at ``\\n``,
-``\\r\\n`` or ``\\r``, so a carriage return before a line feed never reaches the data.
+A line ends at a line feed; one carriage return before it is dropped, any other stays in
+the text.
 A file split into many blocks is read by many tasks.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of a text file (or a folder of part files) as a ``value`` column."""
-    return spark.read.text(path)
+    return spark.read.text(path, lineSep="\n").withColumn("value", strip_trailing_cr("value"))
 
 
 def first_line(spark: SparkSession, path: str) -> str | None:
@@ -24,7 +24,7 @@ def first_line(spark: SparkSession, path: str) -> str | None:
     files = sorted(spark.read.text(path).inputFiles())
     if not files:
         return None
-    row = spark.read.text(files[0]).first()
+    row = read_lines(spark, files[0]).first()
     return None if row is None else row[0]
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cinerank.plans.top_movies import entries_with_means, filtered_entries, prune_ratings, rank_top
+from cinerank.plans.top_movies import entries_with_means, filtered_entries, rank_top
 from cinerank.sources.tables import RATINGS_SCHEMA
 
 
@@ -61,13 +61,9 @@ def start_top_movies_stream(
     With ``available_now`` the query processes everything present, in as many batches as
     the source allows, and stops; otherwise it keeps running for new files.
     """
-    # The static side is parsed once and kept for every micro-batch; a lost block is
-    # recomputed from the catalogue, which does not change.
+    # The static side is parsed once and kept for every micro-batch. Ratings of movies
+    # outside it stay in the totals: the catalogue may have grown at the next start.
     entries = filtered_entries(movies, genres, year_from, year_to, title_regex).persist(StorageLevel.MEMORY_AND_DISK)
-    if genres or title_regex or year_from is not None or year_to:
-        # Only candidate movies need state: prune the stream with the (size-checked)
-        # broadcast of their ids, a stream-static semi join.
-        ratings_stream = prune_ratings(ratings_stream, entries, movies)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         means = totals.where(F.col("rating_count") > 0).select(

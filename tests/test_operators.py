@@ -261,17 +261,27 @@ def test_empty_inputs(spark):
     assert clamped_year_bounds(1800, 2000, 2024) == (1895, 2000)
 
 
-def test_ratings_pruning_keeps_results_and_respects_its_bound(spark):
-    from cinerank.plans.top_movies import filtered_entries, prune_ratings
+def test_unbounded_ranks_keep_null_groups(spark):
+    rows = spark.createDataFrame([(None, 1), (None, 2), ("a", 3)], "g STRING, v INT")
+    found = [sorted(map(str, ranking.rank_within(rows, ["g"], [F.col("v").asc()], limit=n).collect())) for n in (10, 5000, None)]
+    assert len(found[0]) == 3 and found[0] == found[1] == found[2]
 
+
+def test_year_to_zero_is_a_bound_and_blank_genres_mean_all(spark):
     movies, ratings = catalogue(spark)
-    entries = filtered_entries(movies, genres=["Western"])
-    pruned = prune_ratings(ratings, entries, movies)
-    assert sorted(r.movieId for r in pruned.collect()) == [8, 9]
-    plan = pruned._jdf.queryExecution().executedPlan().toString()
-    assert "LeftSemi" in plan
-    unpruned = prune_ratings(ratings, entries, movies, max_ids=0)
-    assert unpruned.count() == ratings.count()
-    assert top_movies(movies, ratings, n=5, genres="Western").collect() == top_movies(
-        movies, unpruned, n=5, genres="Western"
-    ).collect()
+    assert top_movies(movies, ratings, n=5, year_to=0).count() == 0
+    assert top_movies(movies, ratings, n=5, genres="").count() == top_movies(movies, ratings, n=5).count() > 0
+
+
+def test_long_quoted_titles_and_exact_ends(spark):
+    from cinerank.functions.patterns import matches
+    from cinerank.functions.titles import parse_title
+    from cinerank.sources.lines import movie_line_valid
+
+    line = '1,"' + "x" * 100_000 + '",Drama'
+    assert spark.createDataFrame([(line,)], "l STRING").select(movie_line_valid(F.col("l"))).first()[0]
+    titles = spark.createDataFrame([("Heat (1995)\n",)], "t STRING")
+    for mode in ("span", "strip_all", "suffix", "strict"):
+        assert titles.select(parse_title("t", mode)[1]).first()[0] is None
+    accent = spark.createDataFrame([("Blue\u0301 sky",), ("Blues",)], "t STRING")
+    assert [r[0] for r in accent.select(matches("t", "Blue", "leading_word")).collect()] == [True, False]

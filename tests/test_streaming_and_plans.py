@@ -120,7 +120,7 @@ def test_raw_join_splits_the_hot_movie(spark):
     assert "SortMergeJoin(skew=true)" in plan
 
 
-def test_warehouse_join_reads_the_bucket_layout(spark):
+def test_warehouse_tables_do_not_cap_the_tasks(spark):
     import os
 
     from cinerank.plans import warehouse
@@ -143,13 +143,4 @@ def test_warehouse_join_reads_the_bucket_layout(spark):
         "JOIN stg_plan_test.normalize_ratings r ON m.movie_id = r.movie_id"
     )
     plan = joined._jdf.queryExecution().executedPlan().toString()
-    assert "Bucketed: true" in plan and "Exchange hashpartitioning" not in plan
-
-
-def test_filtered_flagship_prunes_ratings_before_aggregating(spark, sf001):
-    df = top_movies_job(spark, sf001, genres=["Drama"], year_from=1990, year_to=2000)
-    df.collect()
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "LeftSemi" in plan
-    # Parents print first: the partial aggregate sits above the pruning semi join.
-    assert plan.index("partial_avg") < plan.index("LeftSemi")
+    assert "Bucketed: true" not in plan
