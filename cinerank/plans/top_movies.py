@@ -126,6 +126,24 @@ def top_movies_job(
     return top_movies(read_movies(spark, data_dir), read_ratings(spark, data_dir), n, genres, year_from, year_to, title_regex)
 
 
+def top_movies_recent_job(
+    spark: SparkSession,
+    data_dir: str,
+    n: int | None = 10,
+    rated_from: int | None = 1640995200,
+    rated_to: int | None = 1704067199,
+    **filters,
+) -> DataFrame:
+    """The ranking by the ratings given between two times, inclusive (by default 2022 and 2023 in
+    UTC), to see what is rated well now rather than ever. ``filters`` as for :func:`top_movies`."""
+    ratings = read_ratings(spark, data_dir)
+    if rated_from is not None:
+        ratings = ratings.where(F.col("timestamp") >= rated_from)
+    if rated_to is not None:
+        ratings = ratings.where(F.col("timestamp") <= rated_to)
+    return top_movies(read_movies(spark, data_dir), ratings, n, **filters)
+
+
 # DuckDB statement over views ``movies`` and ``ratings``: the top 10 entries per genre
 # for years 1980 to 2015, every genre, no title filter.
 TOP_10_PER_GENRE_1980_2015_SQL = r"""
@@ -148,3 +166,8 @@ ranked AS (
   WHERE year BETWEEN 1980 AND 2015)
 SELECT genre, rank, title, year, rating FROM ranked WHERE rank <= 10 ORDER BY genre, rank
 """
+
+# The same for all years, on the ratings given in 2022 and 2023.
+TOP_10_RATED_2022_2023_SQL = TOP_10_PER_GENRE_1980_2015_SQL.replace(
+    "FROM ratings", "FROM ratings WHERE timestamp BETWEEN 1640995200 AND 1704067199"
+).replace("WHERE year BETWEEN 1980 AND 2015", "")
