@@ -22,6 +22,8 @@ from cinerank.llm.components import connected_components
 
 SHINGLE = 5
 TREES, VALUES = 16, 6
+#: Values that a tree sorts by: its own, then those of the next trees. More of them tell large groups apart.
+DEPTH = 12
 #: Shared values that make neighbours worth a look, and how many places apart they may stand.
 LEAST_DEPTH, REACH = 2, 5
 #: Sketches estimate the similarity with a standard error of 0.05; candidates may be this far below the limit.
@@ -89,16 +91,17 @@ def matrix(column: pa.Array, width: int) -> np.ndarray:
 
 
 def forest(distinct: DataFrame) -> DataFrame:
-    """A row per tree and document: label (tree and MinHash values), id, and a sketch of two
-    bits from each of the document's values."""
+    """A row per tree and document: label (tree and the low halves of MinHash values), id, and
+    a sketch of two bits from each of the document's values."""
 
     def planted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = matrix(batch.column(1), TREES * VALUES * 4)
             low = values.reshape(len(values), -1, 4)[:, :, 3]
             sketch = pa.array([s.tobytes() for s in np.packbits(np.stack((low & 1, low >> 1 & 1), 2).reshape(len(low), -1), 1)])
+            halves = values.reshape(len(values), -1, 4)[:, :, 2:]
             for tree in range(TREES):
-                part = values[:, tree * VALUES * 4 : (tree + 1) * VALUES * 4]
+                part = halves[:, np.arange(tree * VALUES, tree * VALUES + DEPTH) % (TREES * VALUES)].reshape(-1, DEPTH * 2)
                 labels = np.concatenate((np.full((len(part), 1), tree, np.uint8), part), 1)
                 columns = [pa.array([x.tobytes() for x in labels], pa.binary()), batch.column(0), sketch]
                 yield pa.RecordBatch.from_arrays(columns, ["label", "id", "sketch"])
@@ -114,9 +117,9 @@ def neighbours(trees: DataFrame, similarity: float) -> DataFrame:
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
-            now = [matrix(batch.column(0), VALUES * 4 + 1), batch.column(1).to_numpy(), matrix(batch.column(2), TREES * VALUES // 4)]
+            now = [matrix(batch.column(0), DEPTH * 2 + 1), batch.column(1).to_numpy(), matrix(batch.column(2), TREES * VALUES // 4)]
             labels, ids, sketches = (np.concatenate(x) for x in zip(before, now, strict=True)) if before else now
-            depth = LEAST_DEPTH * 4 + 1
+            depth = LEAST_DEPTH * 2 + 1
             for apart in range(1, REACH + 1):
                 near = np.flatnonzero((labels[apart:, :depth] == labels[:-apart, :depth]).all(1))
                 differ = sketches[near] ^ sketches[near + apart]
