@@ -42,6 +42,8 @@ ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 #: Paths that win on a host: those with at least this part of the leading path's votes, at most so many.
 WINNING_SHARE = 0.2
 MOST_PATHS = 16
+#: Parts that each host's pages are dealt out to, so that a host with a large share of all pages is no single task.
+PARTS = 32
 
 
 class Blocks(HTMLParser):
@@ -182,7 +184,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    joined = pages.join(host_paths(pages), "host", "left").select("page_id", "url", "html", "paths")
+    dealt = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
+    agreed = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    joined = dealt.join(agreed, ["host", "part"], "left").select("page_id", "url", "html", "paths")
     texts = joined.mapInArrow(extracted, f"page_id {id_type}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
