@@ -12,7 +12,8 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
     Every round hangs each node's larger neighbours, then its smaller ones, below the
     smallest of them, until all components are stars. Rounds are written below
     ``folder``, so a lost executor costs one round; no list of neighbours is ever built.
-    Only ids whose component is another id are returned.
+    Only ids whose component is another id are returned; joined to further links, they
+    can be given again, which takes fewer rounds than starting over.
     """
     spark = links.sparkSession
     down = F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")
@@ -27,7 +28,7 @@ def connected_components(links: DataFrame, folder: str) -> DataFrame:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("m"))
         hung = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.least("a", "m").alias("b"))
-        hung = hung.where("a != b").distinct()
+        hung = hung.where("a != b")
         least = hung.groupBy("a").agg(F.min("b").alias("m"))
         hung = hung.join(least, "a")
         edges = hung.select("a", F.col("m").alias("b")).union(hung.where("b != m").select("b", "m")).distinct()
