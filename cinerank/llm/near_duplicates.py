@@ -213,10 +213,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     components = connected_components(links, f"{folder}/components0")
     apart = written(between(rest, components).select("a", "b", "alike"), "apart")
     links = written(linked(apart.join(tried, ["a", "b"], "left_anti"), texts, similarity), "links1")
-    components = connected_components(components.union(links), f"{folder}/components1")
+    components = connected_components(links.union(components), f"{folder}/components1")
     central = written(hubs(rest, components, sets, similarity - SLACK), "hubs")
     links = written(linked(to_hubs(apart, components, central), texts, similarity), "links2")
-    components = connected_components(components.union(links), f"{folder}/components2")
+    components = connected_components(links.union(components), f"{folder}/components2")
     of_set = sets.join(components, "id", "left").select(*whole, F.coalesce("component", "id").alias("component"))
     of_set = written(of_set, "of_set")
     component = F.coalesce("component", "doc_id")
