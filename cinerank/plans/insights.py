@@ -137,8 +137,8 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame, top: int | None =
         .groupBy("userId", "movieId")
         .agg(F.sum("rating").alias("s"), F.count("rating").alias("c"))
     )
-    # Repeated pairs are removed after the join, on rows partitioned by movieId.
-    joined = per_user_movie.join(movie_genre_pairs(movies), "movieId").distinct()
+    # Repeated pairs are removed before the join, so that a movie with very many ratings can be split.
+    joined = per_user_movie.join(movie_genre_pairs(movies).distinct(), "movieId")
     per_genre = joined.groupBy("userId", "genre").agg(
         F.sum("c").alias("ratings"), (F.sum("s") / F.sum("c")).alias("rating")
     )
