@@ -28,8 +28,11 @@ DEPTH = 12
 LEAST_DEPTH, REACH = 2, 5
 #: Sketches estimate the similarity with a standard error of 0.05; candidates may be this far below the limit.
 SLACK = 0.25
-#: Most central documents of a component that are offered to what its members were candidates for.
+#: Most central documents of a component that are offered to what its members were candidates for, and
+#: components whose hubs are offered to a whole region at once.
 HUBS = 6
+#: Parts that the documents of a crowded region are dealt out to.
+PARTS = 16
 #: Buckets of the filter that keeps documents without a candidate out of the comparison.
 FILTER_BUCKETS = 1 << 22
 
@@ -109,6 +112,12 @@ def forest(distinct: DataFrame) -> DataFrame:
     return distinct.select("id", "signature").mapInArrow(planted, "label binary, id long, sketch binary")
 
 
+def alikeness(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Estimated similarity of the documents behind each two sketches."""
+    differ = np.unpackbits(left ^ right, 1).reshape(len(left), TREES * VALUES, 2).any(2)
+    return 1 - differ.mean(1) / 0.75  # unequal values still agree in a quarter of all cases
+
+
 def neighbours(trees: DataFrame, similarity: float) -> DataFrame:
     """Candidates a < b with their estimated similarity. The few neighbours that fall in two
     partitions of one tree meet in the other trees."""
@@ -122,9 +131,7 @@ def neighbours(trees: DataFrame, similarity: float) -> DataFrame:
             depth = LEAST_DEPTH * 2 + 1
             for apart in range(1, REACH + 1):
                 near = np.flatnonzero((labels[apart:, :depth] == labels[:-apart, :depth]).all(1))
-                differ = sketches[near] ^ sketches[near + apart]
-                pairs = np.unpackbits(differ, 1).reshape(len(near), TREES * VALUES, 2).any(2)
-                alike = 1 - pairs.mean(1) / 0.75  # unequal values still agree in a quarter of all cases
+                alike = alikeness(sketches[near], sketches[near + apart])
                 near, alike = near[alike >= least], alike[alike >= least]
                 ends = np.sort(np.stack((ids[near], ids[near + apart])), 0)
                 yield pa.RecordBatch.from_arrays([*map(pa.array, ends), pa.array(alike)], ["a", "b", "alike"])
@@ -187,9 +194,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     meaningful components; other columns are not read.
 
     Sets that occur more than once enter the forest once. Not every candidate is compared:
-    first the best of each document, then all that still lie between components. Last, a document that was close to a component but
-    linked to none of the members it met is compared with the most central ones: copies
-    that each changed in other places often link only through their common original.
+    first the best of each document, then all that still lie between components. Copies
+    that each changed in other places often link only through their common original, which
+    few of them met in a large group. So the most central documents of each component are
+    compared with those that were close to one of its members, and with all that share a
+    crowded region of a tree with them, again and again until no link is added.
     """
     spark = docs.sparkSession
     folder = fresh_folder(spark, "near_duplicates")
@@ -214,9 +223,19 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     apart = written(between(rest, components).select("a", "b", "alike"), "apart")
     links = written(linked(apart.join(tried, ["a", "b"], "left_anti"), texts, similarity), "links1")
     components = connected_components(links.union(components), f"{folder}/components1")
-    central = written(hubs(rest, components, sets, similarity - SLACK), "hubs")
-    links = written(linked(to_hubs(apart, components, central), texts, similarity), "links2")
-    components = connected_components(links.union(components), f"{folder}/components2")
+
+    crowded = written(crowded_regions(forest(sets)), "crowded")
+    compared, step = tried.union(apart.select("a", "b")), 2
+    while True:
+        central = written(hubs(rest, components, sets, similarity - SLACK), f"hubs{step}")
+        in_regions = written(region_hubs(crowded, central, components), f"region_hubs{step}")
+        offered = to_hubs(apart, components, central).union(to_region_hubs(crowded, in_regions, components, similarity))
+        offered = written(offered.distinct().join(compared, ["a", "b"], "left_anti"), f"offered{step}")
+        links = written(linked(offered, texts, similarity), f"links{step}")
+        if links.isEmpty():
+            break
+        components = connected_components(links.union(components), f"{folder}/components{step}")
+        compared, step = compared.union(offered), step + 1
     of_set = sets.join(components, "id", "left").select(*whole, F.coalesce("component", "id").alias("component"))
     of_set = written(of_set, "of_set")
     component = F.coalesce("component", "doc_id")
@@ -240,7 +259,7 @@ def hubs(found: DataFrame, components: DataFrame, sets: DataFrame, least: float)
     central = ends.groupBy("id").agg(F.sum(F.col("alike") - least).alias("weight")).join(components, "id", "left")
     central = central.withColumn("component", F.coalesce("component", "id")).join(sets.select("id", "copies"), "id")
     by_weight = Window.partitionBy("component").orderBy(F.desc("copies"), F.desc("weight"), "id")
-    return central.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= HUBS).select("component", "id")
+    return central.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= HUBS).select("component", "id", "weight")
 
 
 def to_hubs(apart: DataFrame, components: DataFrame, central: DataFrame) -> DataFrame:
@@ -251,6 +270,43 @@ def to_hubs(apart: DataFrame, components: DataFrame, central: DataFrame) -> Data
     return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
 
+def crowded_regions(trees: DataFrame) -> DataFrame:
+    """region, id and sketch where more documents share the first values of a tree than can all meet as neighbours."""
+    placed = trees.select(F.substring("label", 1, LEAST_DEPTH * 2 + 1).alias("region"), "id", "sketch")
+    crowded = placed.groupBy("region").count().where(F.col("count") > REACH + 1)
+    return placed.join(crowded, "region", "left_semi")
+
+
+def region_hubs(crowded: DataFrame, central: DataFrame, components: DataFrame) -> DataFrame:
+    """The most central document of each component in a region, for the components with the
+    heaviest ones. Documents without a link are central to nothing."""
+    linked_ones = central.join(components.select("component").distinct(), "component", "left_semi")
+    placed = crowded.join(linked_ones, "id")
+    best = F.max(F.struct("weight", "id", "sketch")).alias("best")
+    by_weight = Window.partitionBy("region").orderBy(F.desc("best.weight"), "best.id")
+    heaviest = placed.groupBy("region", "component").agg(best).withColumn("place", F.row_number().over(by_weight))
+    return heaviest.where(F.col("place") <= HUBS).select(
+        "region", F.col("component").alias("of"), F.col("best.id").alias("hub"), F.col("best.sketch").alias("hub_sketch")
+    )
+
+
+def to_region_hubs(crowded: DataFrame, in_regions: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
+    """Each document of a region with those hubs of other components whose sketches look like its own."""
+
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            near = np.flatnonzero(alikeness(*(matrix(c, TREES * VALUES // 4) for c in batch.columns[2:])) >= similarity - SLACK)
+            yield batch.select(["x", "hub"]).take(pa.array(near))
+
+    # A region may hold a large share of all documents: they are dealt out, and its hubs go to every part.
+    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
+    named = crowded.join(components, "id", "left").withColumn("own", F.coalesce("component", "id")).withColumn("part", part)
+    everywhere = in_regions.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    pairs = named.join(everywhere, ["region", "part"]).where("own != of").select(F.col("id").alias("x"), "hub", "sketch", "hub_sketch")
+    found = pairs.mapInArrow(met, "x long, hub long")
+    return found.select(F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b"))
+
+
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all near-duplicate documents; ``kept`` marks one document of each group."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

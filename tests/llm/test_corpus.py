@@ -50,6 +50,17 @@ def test_near_duplicates_match_all_pairs(spark, made):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_copies_that_link_only_through_their_original(spark):
+    """Invented copies of one text, each with other words replaced: all are near the original, hardly any near another."""
+    base = words(200)
+    rows = [(0, " ".join(base))]
+    for i in range(1, 10_001):
+        places = set(rng.sample(range(5, 195), 5))
+        rows.append((i, " ".join(w + str(i) if k in places else w for k, w in enumerate(base))))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    assert near_duplicates.near_duplicates(docs).where("kept").count() == 1
+
+
 def test_components_of_a_long_chain(spark, tmp_path):
     links = spark.range(1, 60).selectExpr("id a", "id + 1 b")
     found = components.connected_components(links, str(tmp_path / "rounds"))
