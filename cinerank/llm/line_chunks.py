@@ -1,14 +1,18 @@
-"""Removing passages that repeat across documents, by content-defined chunks of lines.
-
-A rolling hash over the hashes of neighbouring lines decides where a chunk starts, so
-equal passages are cut alike wherever they stand in a document. A chunk that occurs more
-than once in the corpus stays where it occurs first and is removed elsewhere, after its
-bytes have been compared.
+"""Removing passages that repeat across documents, by runs of lines.
+
+From every line the shortest run that reaches a fixed number of words is taken, forwards
+and backwards. Such a run depends on no line outside it, and those within a passage of
+that many words cover all of it, so an equal passage is found whole wherever it stands.
+Shorter passages are found by content-defined chunks: a rolling hash over the hashes of
+neighbouring lines decides where a chunk starts. What occurs more than once in the corpus
+stays where it occurs first and is removed elsewhere, after digests of its bytes have been
+compared.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +24,15 @@ from cinerank.llm.arrays import blocks, mixed, span_hashes, word_spans
 
 #: One line in so many starts a new chunk.
 LINES_A_CHUNK = 4
-#: Least words of a chunk of several lines, and of a single line that is a chunk of its own.
+#: Least words of a chunk of several lines, and of a single line or a run of lines from any line on.
 LEAST_WORDS, LONG_LINE = 20, 50
 FILTER_BUCKETS = 1 << 22
 
 
 def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Chunks long enough to remove: text, place in the text, start, end (without the last line break), hash."""
+    """Chunks and runs long enough to remove: text, start, end (without the last line break), hash."""
     if not len(data):
-        return (*[np.zeros(0, np.int64)] * 4, np.zeros(0, np.uint64))
+        return (*[np.zeros(0, np.int64)] * 3, np.zeros(0, np.uint64))
     starts = np.unique(np.concatenate((offsets[:-1], np.flatnonzero(data == 0x0A) + 1)))
     starts = starts[starts < len(data)]
     text = np.searchsorted(offsets, starts, side="right") - 1
@@ -45,8 +49,16 @@ def chunks(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.append(first[1:], len(starts))[: len(first)] - 1
     words = np.add.reduceat(counts, first) if len(first) else counts
     keep = (words >= LONG_LINE) | (words >= LEAST_WORDS) & (last > first)
-    first, last = first[keep], last[keep]
-    return text[first], first - np.searchsorted(text, text[first]), starts[first], bare[last], span_hashes(codes, starts[first], bare[last])
+    line, before = np.arange(len(starts)), np.append(0, np.cumsum(counts))
+    run_end = np.searchsorted(before, before[:-1] + LONG_LINE) - 1
+    run_start = np.searchsorted(before, before[1:] - LONG_LINE, side="right") - 1
+    first = np.concatenate((first[keep], line, run_start))
+    last = np.concatenate((last[keep], run_end, line))
+    inside = (first >= 0) & (last < len(starts))
+    first, last = first[inside], last[inside]
+    same = text[first] == text[last]
+    first, last = np.divmod(np.unique(first[same] * len(starts) + last[same]), len(starts))
+    return text[first], starts[first], bare[last], span_hashes(codes, starts[first], bare[last])
 
 
 def repeated_chunks(docs: DataFrame, folder: str) -> DataFrame:
@@ -56,10 +68,10 @@ def repeated_chunks(docs: DataFrame, folder: str) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, _, data, offsets in blocks(batch.column(0)):
-                yield pa.RecordBatch.from_arrays([pa.array(chunks(data, offsets)[4].view(np.int64))], ["hash"])
+                yield pa.RecordBatch.from_arrays([pa.array(chunks(data, offsets)[3].view(np.int64))], ["hash"])
 
     counts = docs.select("text").mapInArrow(hashed, "hash long").groupBy("hash").count()
-    # A filter of fixed size lets only the text of chunks that may repeat leave its task.
+    # A filter of fixed size lets only what may repeat leave its task.
     bucket = F.col("hash").bitwiseAND(FILTER_BUCKETS - 1).cast("int").alias("k")
     hits = np.zeros(FILTER_BUCKETS, bool)
     hits[counts.where("count > 1").select(bucket).distinct().toArrow()["k"].to_numpy()] = True
@@ -68,33 +80,34 @@ def repeated_chunks(docs: DataFrame, folder: str) -> DataFrame:
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, _, data, offsets in blocks(batch.column(1)):
-                text, place, start, end, hashes = chunks(data, offsets)
+                text, start, end, hashes = chunks(data, offsets)
                 at = (hashes & np.uint64(FILTER_BUCKETS - 1)).astype(np.int64)
                 hit = np.flatnonzero(bits.value[at >> 3] >> (7 - (at & 7)) & 1)
-                text, place, start, end, hashes = (x[hit] for x in (text, place, start, end, hashes))
-                passages = [data[a:b].tobytes() for a, b in zip(start, end, strict=True)]
-                columns = [hashes.view(np.int64), place.astype(np.int64), start - offsets[text], end - offsets[text]]
+                text, start, end, hashes = (x[hit] for x in (text, start, end, hashes))
+                digests = [blake2b(data[a:b], digest_size=16).digest() for a, b in zip(start, end, strict=True)]
+                columns = [hashes.view(np.int64), start - offsets[text], end - offsets[text]]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(row + text)), *map(pa.array, columns), pa.array(passages, pa.binary())],
-                    ["doc_id", "hash", "place", "start", "end", "passage"],
+                    [batch.column(0).take(pa.array(row + text)), *map(pa.array, columns), pa.array(digests, pa.binary())],
+                    ["doc_id", "hash", "start", "end", "digest"],
                 )
 
-    schema = "doc_id long, hash long, place long, start long, end long, passage binary"
+    schema = "doc_id long, hash long, start long, end long, digest binary"
     docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut_out, schema).write.parquet(f"{folder}/passages")
     passages = spark.read.parquet(f"{folder}/passages")
-    first = F.min(F.struct("doc_id", "place", "passage")).alias("first")
+    first = F.min(F.struct("doc_id", "start", "end", "digest")).alias("first")
     firsts = passages.groupBy("hash").agg(first, F.count("*").alias("n")).where("n > 1").select("hash", "first")
     firsts.write.parquet(f"{folder}/firsts")
     again = passages.join(spark.read.parquet(f"{folder}/firsts"), "hash")
-    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("place") != F.col("first.place"))
-    return again.where(later & (F.col("passage") == F.col("first.passage"))).select("doc_id", "start", "end")
+    # In a text that repeats itself, what overlaps the first occurrence belongs to it.
+    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("start") >= F.col("first.end"))
+    return again.where(later & (F.col("digest") == F.col("first.digest"))).select("doc_id", again["start"], again["end"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """The documents with repeated passages removed from ``text``, and ``removed_chars``.
 
-    Passages are two lines or more with at least 20 words, or single lines of at least 50
-    words. The occurrence with the smallest doc_id, and the earliest within it, stays. All
+    Every passage of whole lines with at least 50 words is removed, and of those of two lines
+    or more with at least 20 words the ones that form a chunk. The occurrence with the smallest doc_id, and the earliest within it, stays. All
     columns and rows are kept; a null text stays null; a text that was repeated as a whole
     becomes empty. ``doc_id`` must be a whole number; rows repeated with it are treated as
     one document. A column named removed_chars is replaced.
@@ -113,7 +126,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
                     raw, kept, done = texts[i].encode(), [], 0
                     for span in spans:
                         kept.append(raw[done : span["start"]])
-                        done = span["end"] + (raw[span["end"] : span["end"] + 1] == b"\n")
+                        done = max(done, span["end"] + (raw[span["end"] : span["end"] + 1] == b"\n"))
                     left = b"".join([*kept, raw[done:]]).decode()
                     removed[i], texts[i] = len(texts[i]) - len(left), left
             columns = [*batch.columns[: len(names)], pa.array(removed)]

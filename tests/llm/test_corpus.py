@@ -75,6 +75,23 @@ def test_repeated_passages_stay_once(spark):
     assert found == {0: texts[0], 1: own[2], 2: f"{own[3]}\n{own[4]}\n", 3: "", 4: own[5], 5: None, 6: ""}
 
 
+def test_repeated_passages_of_short_lines_are_removed_whole(spark):
+    """Invented passages of 2 to 10 lines between other short lines, and a text that repeats one line."""
+    rows, left = [], {}
+    for i in range(90):
+        count = 2 + i % 9
+        passage = "\n".join(" ".join(words(-(-56 // count))) for _ in range(count))
+        own = [" ".join(words(8)) for _ in range(4)]
+        rows += [(i, f"{own[0]}\n{passage}\n{own[1]}"), (100 + i, f"{own[2]}\n{passage}\n{own[3]}")]
+        left |= {i: rows[-2][1], 100 + i: f"{own[2]}\n{own[3]}"}
+    line = " ".join(words(10))
+    rows.append((300, "\n".join([line] * 20)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.text for r in line_chunks.remove_repeated_lines(docs).collect()}
+    assert found.pop(300).split("\n")[:5] == [line] * 5
+    assert found == left
+
+
 def test_benchmark_passages_survive_replaced_words(spark):
     item = words(40)
     texts = [words(50) + item + words(9), words(50) + changed(item, 9), item[10:28], words(200), item[:6]]
