@@ -1,8 +1,8 @@
 """Finding benchmark passages in training documents with spaced seeds.
 
-A seed hashes some tokens of a short window and ignores the others, so a replaced word
-does not hide a passage from every mask. Seeds of all documents are joined with those of
-the benchmark; around a shared seed both texts are compared token by token.
+A seed hashes some tokens of a short window and ignores the others, so replaced words do
+not hide a passage from every mask. Seeds of all documents are joined with those of the
+benchmark; both texts are compared token by token in every window that holds a shared seed.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Places of the window that count, for each mask.
-MASKS = ((0, 1, 3, 4, 7), (0, 2, 3, 6, 8), (0, 1, 2, 5, 6))
-SPAN = 9
-#: Tokens compared around a shared seed, and how many of them must be equal.
+#: Places that count, for each mask. Wherever a quarter of a window's tokens is replaced, some mask fits between them.
+MASKS = ((0, 1, 3, 4, 5), (0, 1, 3, 8, 9), (0, 1, 4, 6, 7), (0, 1, 2, 3, 6), (0, 4, 5, 6, 7))
+#: Least tokens of an item that is searched for.
+LEAST_TOKENS = 9
+#: Tokens of a window (all of a shorter item), and how many of them must be equal.
 WINDOW, EQUAL_SHARE = 16, 0.75
 #: Benchmark tokens sent to every executor at once; a larger benchmark is searched in several parts.
 PART_TOKENS = 500_000
@@ -40,7 +41,7 @@ def seeds(words: str) -> Column:
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of doc_id and item_id that share a passage, with the best share of equal tokens."""
     size = F.size("item").cast("int")
-    items = benchmark.where(F.col("text").isNotNull()).select("item_id", tokens("text").alias("item")).where(size >= SPAN)
+    items = benchmark.where(F.col("text").isNotNull()).select("item_id", tokens("text").alias("item")).where(size >= LEAST_TOKENS)
     total = items.agg(F.sum(size)).first()[0] or 0
     parts = -(-total // PART_TOKENS)
     words = docs.select("doc_id", tokens("text").alias("words"))
@@ -48,22 +49,25 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def searched(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        marks = own.select("item_id", "item", F.posexplode(seeds("item")).alias("place", "seed"))
-        marks = marks.select("item_id", "seed", (F.col("place") % F.size("item")).alias("place"), size.alias("size"))
-        marks = marks.where(F.col("place") <= F.col("size") - SPAN)
+        marks = own.select("item_id", size.alias("size"), F.posexplode(seeds("item")).alias("place", "seed"))
+        span = F.element_at(F.array(*(F.lit(mask[-1] + 1) for mask in MASKS)), (F.floor(F.col("place") / F.col("size")) + 1).cast("int"))
+        marks = marks.select("item_id", "seed", (F.col("place") % F.col("size")).alias("place"), span.alias("span"), "size")
+        marks = marks.where("place + span <= size")
         hits = seeded.join(F.broadcast(marks), "seed").join(F.broadcast(own), "item_id")
-        # The window starts before the seed where the item allows it; the document is laid against it.
-        start = F.greatest(F.lit(0), F.least(F.col("place") - (WINDOW - SPAN) // 2, F.col("size") - WINDOW))
+        # The document is laid against the item; windows that hold the seed start between first and last.
+        length = F.least(F.lit(WINDOW), "size")
         laid = hits.select(
             *("doc_id", "item_id", "words", "item"),
-            start.alias("start"),
+            F.greatest(F.lit(0), F.col("place") + F.col("span") - length).alias("first"),
+            F.least("place", F.col("size") - length).alias("last"),
             (F.col("at") % F.size("words") - F.col("place")).alias("shift"),
-            F.least(F.lit(WINDOW), "size").alias("length"),
+            length.alias("length"),
         )
-        equal = F.expr(
-            "size(filter(sequence(start, start + length - 1), i -> get(item, i) = get(words, i + shift))) / length"
-        )
-        close = laid.select("doc_id", "item_id", equal.alias("equal")).where(F.col("equal") >= EQUAL_SHARE)
+        equal = "size(filter(sequence({0}, {1} + length - 1), i -> get(item, i) = get(words, i + shift))) / length"
+        # Most seeds are shared by chance: there all windows together hold too few equal tokens.
+        laid = laid.where(F.expr(equal.format("first", "last")) >= EQUAL_SHARE)
+        best = F.expr(f"array_max(transform(sequence(first, last), s -> {equal.format('s', 's')}))")
+        close = laid.select("doc_id", "item_id", best.alias("equal")).where(F.col("equal") >= EQUAL_SHARE)
         return close.groupBy("doc_id", "item_id").agg(F.max("equal").alias("equal"))
 
     none = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, equal double")

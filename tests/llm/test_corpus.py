@@ -103,6 +103,24 @@ def test_benchmark_passages_survive_replaced_words(spark):
     assert decontamination.decontaminate(docs, bench.limit(0)).where("contaminated").count() == 0
 
 
+def test_parts_of_benchmark_items_are_found_as_by_brute_force(spark):
+    """Invented texts holding 16 to 20 words of an item, 3 to 5 of them replaced."""
+    item, rows, expected = words(40), [], set()
+    for i in range(400):
+        start, length = rng.randrange(20), rng.randint(16, 20)
+        part = item[start : start + length]
+        for k in rng.sample(range(length), rng.randint(3, 5)):
+            part[k] += "x"
+        rows.append((i, " ".join(words(20) + part + words(20))))
+        equal = [a == b for a, b in zip(part, item[start:], strict=False)]
+        if max(sum(equal[k : k + 16]) for k in range(length)) >= 12:
+            expected.add(i)
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.decontaminate(spark.createDataFrame(rows, "doc_id long, text string"), bench)
+    assert 0 < len(expected) < 400
+    assert {r.doc_id for r in found.where("contaminated").collect()} == expected
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: datetime.datetime(2020, 1, 1, hour)
     old, new = {"ETag": "a", "Content-Type": "t"}, {"ETag": "b", "Content-Type": "t"}
