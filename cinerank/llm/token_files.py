@@ -33,7 +33,10 @@ LAYOUT = {
     "parquet.enable.dictionary": "false",
     "parquet.enable.dictionary#tokens.list.element": "true",
 }
-SLOTS, POOL_IDS = 1 << 19, 1 << 22
+SLOTS, POOL_IDS = 1 << 20, 1 << 22
+
+_LETTER = np.array([b < 0x80 and chr(b).isalpha() for b in range(256)])
+_MARK = np.isin(np.arange(256), [ord(c) for c in ".,;:!?"])
 
 
 class WordEncoder:
@@ -54,7 +57,11 @@ class WordEncoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of texts given as UTF-8 bytes, and where each text's ids start."""
-        starts, ends, first = word_spans(data, offsets)
+        starts, ends, _ = word_spans(data, offsets)
+        # A mark after a letter is a token of its own: apart from its word, both are met again more often.
+        marks = np.flatnonzero(_LETTER[data[:-1]] & _MARK[data[1:]]) + 1
+        starts, ends = (np.sort(np.concatenate((x, marks)), kind="stable") for x in (starts, ends))
+        first = np.searchsorted(starts, offsets)
         hashes = span_hashes(data.astype(np.uint64) + np.uint64(1), starts, ends)
         if self.pooled > POOL_IDS:
             self.forget()
