@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,23 +175,20 @@ def top_movies_rounded_job(
 POOLED_SCHEMA = "rank INT, title STRING, year INT, rate DOUBLE, genre STRING"
 
 
-def top_movies_pooled(
+def pooled_titles(
     movies: DataFrame,
     ratings: DataFrame,
-    n: int | None = 10,
-    genres: Iterable[str] | None = ("Drama",),
-    year_from: int = 0,
-    year_to: int = 2030,
-    title_regex: str | None = None,
+    genres: Iterable[str] | None,
+    year_from: int,
+    year_to: int,
+    title_regex: str | None,
 ) -> DataFrame:
-    """Top ``n`` per genre of same-titled movies pooled: ``(genre, rank, title, year, rate)``.
+    """``(genre, title, year, rate)`` with the ratings of same-titled movies pooled.
 
     The year is the last ``(YYYY)`` anywhere in the raw title; its copies and all double
     quotes are removed from the title. ``rate`` averages the ratings of every movie id
-    sharing (genre, title, year). ``n`` of 0 gives no rows.
+    sharing (genre, title, year).
     """
-    if n is not None and n < 0:
-        raise ValueError(f"n must not be negative, got {n}")
     title, year = parse_title(F.col("title"), "last")
     parsed = movies.select("movieId", title.alias("title"), year.alias("year"), "genres")
     parsed = parsed.where(F.col("year").between(year_from, year_to))
@@ -202,12 +199,44 @@ def top_movies_pooled(
         wanted = F.array(*[F.lit(g) for g in genres])
         tokens = F.filter(tokens, lambda g: F.array_contains(wanted, g))
     entries = parsed.select("movieId", "title", "year", F.explode(tokens).alias("genre"))
-    pooled = scores.pooled_avg(entries, ratings.select("movieId", "rating"))
-    order = [F.col("rate").desc(), F.col("year").desc(), F.col("title").asc()]
+    return scores.pooled_avg(entries, ratings.select("movieId", "rating"))
+
+
+def top_pooled(pooled: DataFrame, order: list[Column], n: int | None) -> DataFrame:
+    """The first ``n`` pooled titles of each genre in the given order; ``n`` of 0 gives no rows."""
+    if n is not None and n < 0:
+        raise ValueError(f"n must not be negative, got {n}")
     if n == 0:
         return pooled.limit(0).select("genre", F.lit(0).alias("rank"), "title", "year", "rate")
-    ranked = ranking.rank_within(pooled, ["genre"], order, "rank", n)
-    return ranked.select("genre", "rank", "title", "year", "rate")
+    return ranking.rank_within(pooled, ["genre"], order, "rank", n).select("genre", "rank", "title", "year", "rate")
+
+
+def top_movies_pooled(
+    movies: DataFrame,
+    ratings: DataFrame,
+    n: int | None = 10,
+    genres: Iterable[str] | None = ("Drama",),
+    year_from: int = 0,
+    year_to: int = 2030,
+    title_regex: str | None = None,
+) -> DataFrame:
+    """Top ``n`` per genre of same-titled movies pooled: ``(genre, rank, title, year, rate)``."""
+    pooled = pooled_titles(movies, ratings, genres, year_from, year_to, title_regex)
+    return top_pooled(pooled, [F.col("rate").desc(), F.col("year").desc(), F.col("title").asc()], n)
+
+
+def top_movies_by_title(
+    movies: DataFrame,
+    ratings: DataFrame,
+    n: int | None = 10,
+    genres: Iterable[str] | None = ("Drama",),
+    year_from: int = 0,
+    year_to: int = 2030,
+    title_regex: str | None = None,
+) -> DataFrame:
+    """The last ``n`` rated titles of each genre in title order, same-titled movies pooled."""
+    pooled = pooled_titles(movies, ratings, genres, year_from, year_to, title_regex)
+    return top_pooled(pooled, [F.col("title").desc(), F.col("year").desc()], n)
 
 
 def top_movies_pooled_job(
@@ -230,6 +259,25 @@ def top_movies_pooled_job(
     return back.select("genre", "rank", "title", "year", "rate")
 
 
+def top_movies_by_title_job(
+    spark: SparkSession,
+    data_dir: str,
+    n: int | None = 10,
+    genres: Iterable[str] | None = ("Comedy", "Drama"),
+    year_from: int = 1990,
+    year_to: int = 2000,
+    title_regex: str | None = None,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """The last titles of each genre, exported as a headed CSV folder; returns the export read back."""
+    rows = top_movies_by_title(
+        read_movies(spark, data_dir), read_ratings(spark, data_dir), n, genres, year_from, year_to, title_regex
+    )
+    out, mode = export_target(spark, "top_movies_by_title", output_dir)
+    files.write_csv(rows, out, mode=mode)
+    return files.read_back_csv(spark, out, rows.schema)
+
+
 # ---------------------------------------------------------------- ranked lists from text exports
 
 NESTED_ELEMENT = T.StructType(
@@ -402,3 +450,7 @@ pooled AS (SELECT genre, title, year, sum(s) / sum(c) AS rate FROM kept JOIN sum
 SELECT genre, CAST(rn AS INTEGER) AS rank, title, year, rate FROM (
   SELECT *, row_number() OVER (PARTITION BY genre ORDER BY rate DESC, year DESC, title) AS rn FROM pooled)
 WHERE rn <= 10"""
+
+TOP_MOVIES_BY_TITLE_COMEDY_DRAMA_SQL = TOP_MOVIES_POOLED_COMEDY_DRAMA_SQL.replace(
+    "ORDER BY rate DESC, year DESC, title", "ORDER BY title DESC, year DESC"
+)
