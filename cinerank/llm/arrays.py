@@ -12,6 +12,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 1 << 20
+#: Most texts of a block, so that their numbers fit 16 bits.
+BLOCK_TEXTS = (1 << 16) - 1
 
 #: White space that separates words: blank and the control characters 0x09 to 0x0D.
 SPACE = np.zeros(256, bool)
@@ -63,7 +65,7 @@ def blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, in
     row = 0
     while row < len(column):
         end = int(np.searchsorted(offsets, offsets[row] + limit, side="right")) - 1
-        end = min(max(end, row + 1), len(column))
+        end = min(max(end, row + 1), row + BLOCK_TEXTS, len(column))
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 
@@ -84,7 +86,7 @@ def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return span_hashes(_BYTE_CODE[data], starts, ends), first
 
 
-def key_counts(keys: Iterator[np.ndarray], limit: int = 1 << 21) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def key_counts(keys: Iterator[np.ndarray], limit: int = 1 << 19) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Distinct keys with their counts; handed on whenever more than ``limit`` are held."""
     parts, held = [], 0
     for some in keys:

@@ -1,9 +1,9 @@
 """Language-model scores from a probabilistic suffix tree.
 
 A text is the sequence of its words and one end mark; the tree predicts it byte by byte.
-Contexts of up to ``DEPTH`` bytes are candidates if they make up a minimum share of all
-training bytes, which bounds their number whatever the corpus holds. A context is kept
-if its next-byte distribution diverges from that of its suffix. Scoring walks the tree as
+Contexts of up to ``DEPTH`` bytes are candidates if they occur often enough. How often grows
+more slowly than the corpus, so more text gives a larger tree, which still fits in memory.
+A context is kept if its next-byte distribution diverges from that of its suffix. Scoring walks the tree as
 an automaton, so each byte is predicted by the longest kept suffix of what stands before.
 
 Beside it stands a baseline of single words with add-one smoothing. Words above a minimum
@@ -24,13 +24,13 @@ from cinerank.config import fresh_folder
 from cinerank.llm.arrays import LOWER, blocks, key_counts, word_spans, words
 
 DEPTH = 6
-#: Least share of all bytes for a context, and of all words for a word looked up in place.
-CONTEXT_SHARE = 1e-5
+#: A context must occur CONTEXT_FACTOR * n ** CONTEXT_POWER times in n bytes: 1,000 times in 100 MB, 18,000 in 5 GB.
+CONTEXT_FACTOR, CONTEXT_POWER = 1e-3, 0.75
+#: Least share of all words for a word looked up in place.
 WORD_SHARE = 2.0**-22
 #: Least divergence from the suffix (nats a symbol), and weight of the suffix in smoothing.
 DIVERGENCE = 0.002
 SUFFIX_WEIGHT = 8.0
-BLOCK = 1 << 22
 END = 0x0A
 
 
@@ -66,7 +66,7 @@ def counted(docs: DataFrame, of: str) -> DataFrame:
 
     def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
         for batch in batches:
-            for _, _, data, offsets in blocks(batch.column(0), BLOCK):
+            for _, _, data, offsets in blocks(batch.column(0)):
                 yield words(data, offsets)[0].view(np.int64) if of == "words" else grams(symbols(data, offsets)[0])
 
     def batched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,13 +77,13 @@ def counted(docs: DataFrame, of: str) -> DataFrame:
 
 
 def frequent_contexts(counts: DataFrame) -> pa.Table:
-    """Next-symbol counts (depth, gram, n) of all contexts with the minimum share."""
+    """Next-symbol counts (depth, gram, n) of all contexts that occur often enough."""
     depth = F.explode(F.sequence(F.lit(0), F.lit(DEPTH))).alias("depth")
     cut = F.expr("key & (shiftleft(1L, 8 * (depth + 1)) - 1)").alias("gram")
     by_depth = counts.select("n", "key", depth).where("depth = 0 or shiftright(key, 8 * depth) > 0")
     nexts = by_depth.groupBy("depth", cut).agg(F.sum("n").alias("n"))
     context = F.shiftright("gram", 8).alias("context")
-    total = counts.agg((F.sum("n") * CONTEXT_SHARE).alias("least"))
+    total = counts.agg((F.pow(F.sum("n"), F.lit(CONTEXT_POWER)) * CONTEXT_FACTOR).alias("least"))
     frequent = nexts.groupBy("depth", context).agg(F.sum("n").alias("all")).join(F.broadcast(total), F.expr("all >= least"))
     nexts = nexts.withColumn("context", F.shiftright("gram", 8))
     return nexts.join(frequent.select("depth", "context"), ["depth", "context"]).select("depth", "gram", "n").toArrow()
@@ -173,7 +173,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
         known, counts, tree = model.value
         row_id = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for row, end, data, offsets in blocks(batch.column(2), BLOCK):
+            for row, end, data, offsets in blocks(batch.column(2)):
                 hashes, first = words(data, offsets)
                 hashes = hashes.view(np.int64)
                 at = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
