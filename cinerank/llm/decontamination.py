@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 #: Places that count, for each mask. Wherever a quarter of a window's tokens is replaced, some mask fits between them.
 MASKS = ((0, 1, 3, 4, 5), (0, 1, 3, 8, 9), (0, 1, 4, 6, 7), (0, 1, 2, 3, 6), (0, 4, 5, 6, 7))
-#: Least tokens of an item that is searched for.
-LEAST_TOKENS = 9
+#: Least tokens of an item that is searched for, and of one that is found with replaced words; shorter ones must occur whole.
+LEAST_TOKENS, LEAST_SPACED = 5, 9
 #: Tokens of a window (all of a shorter item), and how many of them must be equal.
 WINDOW, EQUAL_SHARE = 16, 0.75
 #: Benchmark tokens sent to every executor at once; a larger benchmark is searched in several parts.
@@ -28,14 +28,12 @@ def tokens(text: str) -> Column:
     return F.transform(F.split(plain, "[\\x20\\x09-\\x0D]+"), lambda w: F.xxhash64(w))
 
 
-def seeds(words: str) -> Column:
-    """The seeds at every token under every mask, one mask after the other."""
-
-    def under(number: int, mask: tuple[int, ...]) -> Column:
-        names = ", ".join(f"get({words}, i + {p})" for p in mask[1:])
-        return F.expr(f"transform({words}, (w, i) -> xxhash64(w, {names}, {number}))")
-
-    return F.flatten(F.array(*(under(n, mask) for n, mask in enumerate(MASKS))))
+def seeds(table: DataFrame, words: str, masks: list[tuple[int, ...]]) -> DataFrame:
+    """The table with a row for every token and mask: at, mask (its number) and seed."""
+    at = table.select("*", F.posexplode(words).alias("at", "first"))
+    later = lambda mask: (F.get(words, F.col("at") + p) for p in mask[1:])
+    hashed = (F.struct(F.lit(n).alias("mask"), F.xxhash64("first", *later(m), F.lit(n)).alias("seed")) for n, m in enumerate(masks))
+    return at.select(*table.columns, "at", F.explode(F.array(*hashed)).alias("s")).select(*table.columns, "at", "s.*")
 
 
 def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -44,15 +42,17 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = benchmark.where(F.col("text").isNotNull()).select("item_id", tokens("text").alias("item")).where(size >= LEAST_TOKENS)
     total = items.agg(F.sum(size)).first()[0] or 0
     parts = -(-total // PART_TOKENS)
-    words = docs.select("doc_id", tokens("text").alias("words"))
-    seeded = words.select("doc_id", "words", F.posexplode(seeds("words")).alias("at", "seed"))
+    short = sorted(r[0] for r in items.where(size < LEAST_SPACED).select(size).distinct().collect())
+    masks = [*MASKS, *(tuple(range(n)) for n in short)]
+    seeded = seeds(docs.select("doc_id", tokens("text").alias("words")), "words", masks)
+    span = F.get(F.array(*(F.lit(mask[-1] + 1) for mask in masks)), "mask")
 
     def searched(part: int) -> DataFrame:
         own = items.where(F.pmod(F.xxhash64("item_id"), F.lit(parts)) == part)
-        marks = own.select("item_id", size.alias("size"), F.posexplode(seeds("item")).alias("place", "seed"))
-        span = F.element_at(F.array(*(F.lit(mask[-1] + 1) for mask in MASKS)), (F.floor(F.col("place") / F.col("size")) + 1).cast("int"))
-        marks = marks.select("item_id", "seed", (F.col("place") % F.col("size")).alias("place"), span.alias("span"), "size")
-        marks = marks.where("place + span <= size")
+        marks = seeds(own, "item", masks).select("item_id", "seed", "mask", F.col("at").alias("place"), span.alias("span"), size.alias("size"))
+        spaced = (F.col("mask") < len(MASKS)) & (F.col("size") >= LEAST_SPACED)
+        whole = (F.col("mask") >= len(MASKS)) & (F.col("size") == F.col("span"))
+        marks = marks.where("place + span <= size").where(spaced | whole).drop("mask")
         hits = seeded.join(F.broadcast(marks), "seed").join(F.broadcast(own), "item_id")
         # The document is laid against the item; windows that hold the seed start between first and last.
         length = F.least(F.lit(WINDOW), "size")
@@ -60,7 +60,7 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
             *("doc_id", "item_id", "words", "item"),
             F.greatest(F.lit(0), F.col("place") + F.col("span") - length).alias("first"),
             F.least("place", F.col("size") - length).alias("last"),
-            (F.col("at") % F.size("words") - F.col("place")).alias("shift"),
+            (F.col("at") - F.col("place")).alias("shift"),
             length.alias("length"),
         )
         equal = "size(filter(sequence({0}, {1} + length - 1), i -> get(item, i) = get(words, i + shift))) / length"
@@ -70,7 +70,8 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         close = laid.select("doc_id", "item_id", best.alias("equal")).where(F.col("equal") >= EQUAL_SHARE)
         return close.groupBy("doc_id", "item_id").agg(F.max("equal").alias("equal"))
 
-    none = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, equal double")
+    item_type = benchmark.schema["item_id"].dataType
+    none = docs.select("doc_id", F.lit(None).cast(item_type).alias("item_id"), F.lit(0.0).alias("equal")).limit(0)
     return reduce(DataFrame.union, map(searched, range(parts))) if parts else none
 
 
@@ -79,14 +80,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     A document is contaminated if at least three quarters of some 16 tokens in a row
     equal those of a benchmark item. Null and empty texts are clean; items with a null
-    text or fewer than nine tokens are not searched for; an empty benchmark finds
-    nothing; repeated rows get the same verdict; other columns are not read.
+    text or fewer than five tokens are not searched for, and those with fewer than nine
+    only as a whole; an empty benchmark finds nothing; repeated rows get the same verdict; other columns are not read.
     """
+    none = F.array().cast(f"array<{benchmark.schema['item_id'].dataType.simpleString()}>")
     found = overlaps(docs, benchmark).groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return docs.select("doc_id").join(found, "doc_id", "left").select(
         "doc_id",
         F.col("item_ids").isNotNull().alias("contaminated"),
-        F.coalesce("item_ids", F.array().cast("array<bigint>")).alias("item_ids"),
+        F.coalesce("item_ids", none).alias("item_ids"),
     )
 
 
