@@ -12,6 +12,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -127,8 +128,11 @@ def learn(docs: DataFrame) -> LanguageModel:
     return LanguageModel(ngram_counts(docs.where(F.col("lang").isNotNull())).toArrow())
 
 
-def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.2, keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` with lang_pred, score (0 to 1) and ambiguous.
+def identify(
+    docs: DataFrame, model: LanguageModel, margin: float = 0.2, keep: tuple[str, ...] = ("doc_id",), within: str | None = None
+) -> DataFrame:
+    """The columns ``keep`` with lang_pred, score (0 to 1) and ambiguous. The text is the
+    column of that name, or the field of that name ``within`` a kept column.
 
     Every whole text is read; texts without a letter, null texts, and all texts under a
     model that knows no language are ``und`` with score 0. A text is ambiguous if the
@@ -139,7 +143,8 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.2, keep: t
     def identified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, scores, close = [], [], []
-            for row, end, data, offsets in blocks(batch.column(batch.num_columns - 1)):
+            texts = pc.struct_field(batch.column(within), "text") if within else batch.column(len(keep))
+            for row, end, data, offsets in blocks(texts):
                 if not model.languages:
                     shares = np.zeros((end - row, 1))
                 else:
@@ -152,12 +157,13 @@ def identify(docs: DataFrame, model: LanguageModel, margin: float = 0.2, keep: t
                 close += (known & (top[:, -1] - top[:, -2] < margin)).tolist()
             out = [pa.array(langs, pa.string()), pa.array(scores, pa.float64()), pa.array(close, pa.bool_())]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:-1], *out], [*batch.schema.names[:-1], "lang_pred", "score", "ambiguous"]
+                [*batch.columns[: len(keep)], *out], [*keep, "lang_pred", "score", "ambiguous"]
             )
 
     kept = ", ".join(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in keep)
     schema = f"{kept}, lang_pred string, score double, ambiguous boolean"
-    return docs.select(*keep, F.col("text").alias("_text")).mapInArrow(identified, schema)
+    text = [] if within else [F.col("text").alias("_text")]
+    return docs.select(*keep, *text).mapInArrow(identified, schema)
 
 
 def fold(doc_id: str, folds: int) -> Column:

@@ -115,8 +115,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     folder = fresh_folder(docs.sparkSession, "line_chunks")
     docs = docs.drop("removed_chars")
     names, at = docs.columns, docs.columns.index("text")
-    cuts = repeated_chunks(docs, folder).distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    cuts = cuts.withColumnRenamed("doc_id", "_cut_id")
+    spans = F.sort_array(F.collect_list(F.struct("start", "end")))
+    cuts = repeated_chunks(docs, folder).distinct().groupBy("doc_id").agg(spans.alias("cuts")).toDF("cut_id", "cuts")
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,7 +134,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*names, "removed_chars"])
 
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    joined = docs.join(cuts, docs["doc_id"] == cuts["_cut_id"], "left").drop("_cut_id")
+    # The columns go by number while they are joined, as they may have any names.
+    numbered = docs.toDF(*(f"c{i}" for i in range(len(names))))
+    joined = numbered.join(cuts, numbered[f"c{names.index('doc_id')}"] == cuts["cut_id"], "left").drop("cut_id")
     return joined.mapInArrow(shortened, f"{schema}, removed_chars long")
 
 

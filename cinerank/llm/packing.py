@@ -33,8 +33,8 @@ def cut_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: int) ->
     longer document only the first piece may be shorter than ``capacity``."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = coder(vocabulary)
         for batch in batches:
-            bpe = coder(vocabulary)
             for row, end, data, offsets in blocks(batch.column(1)):
                 first, last, texts = bpe.encode(data, offsets)
                 sizes = last - first
@@ -61,6 +61,7 @@ def cut_pieces(docs: DataFrame, capacity: int, vocabulary: str, end_id: int) ->
                 columns = [batch.column(0).take(pa.array(row + doc)), pa.array(piece.astype(np.int32))]
                 columns += [pa.array(c.astype(np.int64)) for c in (start, length, sums)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids_crc32"])
+        bpe.forget()  # the worker process may live on and do other work
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(cut, f"doc_id {id_type}, {PIECES}")

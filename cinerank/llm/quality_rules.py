@@ -41,7 +41,7 @@ def text_counts(docs: DataFrame, *keep: str) -> DataFrame:
     ids = ["doc_id", *keep]
     read = docs.select(*ids, words.alias("words"), lines.alias("lines"))
 
-    # Three-word windows as numbers: a hash above, the position in as many low bits as it needs.
+    # Three-word windows as hashes, sorted together with their positions.
     joined = F.array_join("words", "")
     counted = read.select(
         *ids,
@@ -50,25 +50,23 @@ def text_counts(docs: DataFrame, *keep: str) -> DataFrame:
         (F.length(joined) - F.length(F.translate(joined, SYMBOLS, ""))).cast("long").alias("n_symbols"),
         F.size("lines").cast("long").alias("n_lines"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.length(F.bin(F.size("words"))).alias("bits"),
         F.slice(
             F.transform("words", lambda w, i: F.xxhash64(w, F.get("words", i + 1), F.get("words", i + 2))),
             1,
             F.greatest(F.size("words") - 2, F.lit(0)),
         ).alias("windows"),
     )
-    sort = F.expr("sort_array(transform(windows, (h, i) -> shiftleft(h, bits) | cast(i as bigint)))")
+    sort = F.expr("sort_array(transform(windows, (h, i) -> struct(h as h, i as i)))")
     counts = [*ids, "n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines"]
-    ordered = counted.select(*counts, "bits", sort.alias("ordered"))
+    ordered = counted.select(*counts, sort.alias("ordered"))
     twice = F.expr(
         """array_sort(transform(
-             filter(ordered, (h, i) -> shiftright(h, bits) = shiftright(get(ordered, i - 1), bits)
-                                    or shiftright(h, bits) = shiftright(get(ordered, i + 1), bits)),
-             h -> h & (shiftleft(1L, bits) - 1)))"""
+             filter(ordered, (w, k) -> w.h = get(ordered, k - 1).h or w.h = get(ordered, k + 1).h),
+             w -> w.i))"""
     )
     found = ordered.select(*counts, twice.alias("at"))
     covered = F.expr(
-        "aggregate(transform(at, (p, i) -> least(3L, coalesce(get(at, i + 1) - p, 3L))), 0L, (total, n) -> total + n)"
+        "aggregate(transform(at, (p, i) -> cast(least(3, coalesce(get(at, i + 1) - p, 3)) as bigint)), 0L, (total, n) -> total + n)"
     )
     return found.select(*counts, covered.alias("n_repeat_words"))
 

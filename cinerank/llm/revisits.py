@@ -36,6 +36,11 @@ def plain_headers(headers: str) -> Column:
     return F.map_from_arrays(names, F.transform(names, value))
 
 
+def weak_etag(headers: Column) -> Column:
+    """The etag without the mark of a weak one: a "not modified" answer compares them alike."""
+    return F.regexp_replace(headers["etag"], r"^\s*W/", "")
+
+
 def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Resolve revisits of captures (capture_id, url, captured_at, kind, headers, payload).
 
@@ -45,7 +50,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     "changed" if it differs, "unchecked" if they share none, and "no response" if nothing
     was stored before, or the address or time is null. Only resolved rows have a payload
     and the response's headers, updated by those a "not modified" answer may change. Of
-    captures at the same time the one with the larger id is later.
+    captures at the same time the one with the larger id is later. Of several rows with one
+    capture_id and kind only one counts.
     """
     spark = captures.sparkSession
     folder = fresh_folder(spark, "revisits")
@@ -54,9 +60,9 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     known = known.select(
         *("capture_id", "captured_at", "kind"),
         canonical_url("url").alias("url_key"),
-        headers["etag"].alias("etag"),
+        weak_etag(headers).alias("etag"),
         headers["last-modified"].alias("modified"),
-    )
+    ).dropDuplicates(["capture_id", "kind"])
     ordered = known.repartitionByRange("url_key", "captured_at", "capture_id")
     ordered.withColumn("part", F.spark_partition_id()).write.parquet(folder)
     ordered = spark.read.parquet(folder)
@@ -83,8 +89,8 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     wanted = F.when(F.col("outcome") == "resolved", F.col("response_id"))
     pages = captures.where("kind = 'response'").select(
         F.col("capture_id").alias("_id"), plain_headers("headers").alias("_old"), "payload"
-    )
-    answers = captures.where("kind = 'revisit'").select("capture_id", plain_headers("headers").alias("_new"))
+    ).dropDuplicates(["_id"])
+    answers = captures.where("kind = 'revisit'").select("capture_id", plain_headers("headers").alias("_new")).dropDuplicates(["capture_id"])
     updates = F.map_filter("_new", lambda k, _: k.isin(PERMITTED))
     kept = F.map_filter("_old", lambda k, _: ~F.coalesce(F.map_contains_key(updates, k), F.lit(False)))
     merged = F.map_concat(kept, F.coalesce(updates, F.create_map().cast("map<string,string>")))

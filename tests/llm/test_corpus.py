@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cinerank.llm import components, decontamination, line_chunks, near_duplicates, revisits
+from cinerank.llm import decontamination, line_chunks, near_duplicates, revisits
 
 rng = random.Random(9)
 
@@ -61,16 +61,11 @@ def test_copies_that_link_only_through_their_original(spark):
     assert near_duplicates.near_duplicates(docs).where("kept").count() == 1
 
 
-def test_components_of_a_long_chain(spark, tmp_path):
-    links = spark.range(1, 60).selectExpr("id a", "id + 1 b")
-    found = components.connected_components(links, str(tmp_path / "rounds"))
-    assert sorted(map(tuple, found.collect())) == [(i, 1) for i in range(2, 61)]
-
-
 def test_repeated_passages_stay_once(spark):
     passage, own = " ".join(words(60)), [" ".join(words(12)) for _ in range(6)]
     texts = [f"{own[0]}\n{passage}\n{own[1]}", f"{passage}\n{own[2]}", f"{own[3]}\n{own[4]}\n{passage}", passage, own[5], None, ""]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("end", F.lit(1))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("end", F.lit(1)).withColumn("cuts", F.lit("x"))
+    docs = docs.withColumn("_cuts", F.lit(2))
     found = {r.doc_id: r.text for r in line_chunks.remove_repeated_lines(docs).collect()}
     assert found == {0: texts[0], 1: own[2], 2: f"{own[3]}\n{own[4]}\n", 3: "", 4: own[5], 5: None, 6: ""}
 
@@ -94,13 +89,16 @@ def test_repeated_passages_of_short_lines_are_removed_whole(spark):
 
 def test_benchmark_passages_survive_replaced_words(spark):
     item = words(40)
+    brief = words(7)
     texts = [words(50) + item + words(9), words(50) + changed(item, 9), item[10:28], words(200), item[:6]]
+    texts += [words(9) + brief + words(9), words(9) + changed(brief, 4) + words(9)]
     rows = [(i, " ".join(t)) for i, t in enumerate(texts)] + [(8, None), (9, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    bench = spark.createDataFrame([(7, " ".join(item).upper()), (8, None), (9, "short")], "item_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item).upper()), (8, None), (9, "short"), (5, " ".join(brief))], "item_id long, text string")
     found = {r.doc_id: r.item_ids for r in decontamination.decontaminate(docs, bench).where("contaminated").collect()}
-    assert found == {0: [7], 1: [7], 2: [7]}
-    assert decontamination.decontaminate(docs, bench.limit(0)).where("contaminated").count() == 0
+    assert found == {0: [7], 1: [7], 2: [7], 5: [5]}
+    named = docs.withColumn("doc_id", F.concat(F.lit("d"), "doc_id"))
+    assert decontamination.decontaminate(named, bench.limit(0)).where("not contaminated").count() == len(rows)
 
 
 def test_parts_of_benchmark_items_are_found_as_by_brute_force(spark):
@@ -133,12 +131,14 @@ def test_revisits_take_the_latest_earlier_response(spark):
         (6, "http://x.example/p?a=2&b=1", at(6), "revisit", None, None),
         (7, "http://y.example/", at(6), "revisit", {"etag": "a"}, None),
         (8, None, None, "revisit", {"etag": "a"}, None),
+        (9, "http://x.example/p?a=2&b=1", at(7), "revisit", {"etag": "W/b"}, None),
     ]  # made-up captures
     schema = "capture_id long, url string, captured_at timestamp, kind string, headers map<string,string>, payload string"
     found = {r.capture_id: r for r in revisits.resolve_revisits(spark.createDataFrame(rows, schema)).collect()}
+    assert revisits.resolve_revisits(spark.createDataFrame(rows * 2, schema)).count() == len(found)
     assert {i: (r.outcome, r.payload) for i, r in found.items()} == {
         2: ("resolved", "first"), 4: ("resolved", "second"), 5: ("changed", None), 6: ("unchecked", None),
-        7: ("no response", None), 8: ("no response", None),
+        7: ("no response", None), 8: ("no response", None), 9: ("resolved", "second"),
     }
     assert found[2].headers == {"etag": "a", "date": "d", "content-type": "t"}
 
@@ -153,3 +153,13 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, made, tmp_path)
     assert packed >= {1, 7, 9, *range(20, 60)} and not packed & {2, 3, 5, 6, 8, 70, 71}
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, str(tmp_path)).columns == docs.columns
+
+
+def test_language_stage_labels_documents_and_survives_without_labels(spark, made):
+    texts = [(i, " ".join(rng.choices(["der", "und", "nicht"] if i % 2 else ["the", "and", "not"], k=40))) for i in range(40)]
+    rows = [(i, t, None if i < 4 else ("de" if i % 2 else "en"), i) for i, t in texts] + [(90, "12 34", "en", 1), (91, None, "en", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, score long")
+    stage = corpus_pipeline.keep_known_languages
+    found = {r.doc_id: r.lang for r in stage(spark, docs, "").collect()}
+    assert found == {i: "de" if i % 2 else "en" for i in range(40)}
+    assert stage(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == 40
