@@ -18,10 +18,17 @@ from cinerank.llm.packing import pack
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be told: null texts and texts without a letter."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    found = identify(rows, learn(docs), keep=("row",))
-    return found.where(F.col("lang_pred") != UNDETERMINED).select("row.*")
+    """Drop documents whose language cannot be told (null texts and texts without a letter),
+    and give those without a ``lang`` the predicted one. Without any labelled document there
+    is nothing to predict, and only texts without a letter go."""
+    model = learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify(docs.select(F.struct("*").alias("row")), model, keep=("row",), within="row")
+    lang = F.coalesce("row.lang", "lang_pred").alias("lang")
+    return found.where(F.col("lang_pred") != UNDETERMINED).select(
+        *(lang if name == "lang" else F.col("row")[name].alias(name) for name in docs.columns)
+    )
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
