@@ -1,21 +1,25 @@
 """Main text of web pages, found by a vote among the pages of a host.
 
-Every page scores its containers by the text they hold. The scores count as votes for the
-container's path, written in general form (tags and class names without digits), and are
-summed per host. Each page is then extracted from the paths its host agreed on, so a page
-with an odd balance of text still follows the template.
+Every page scores its containers by the text they hold and votes for the one that encloses
+its article. A vote goes to the container's path, written in general form (tags and class
+names without digits), and votes are summed per host. Each page is then extracted again from
+the path with most votes that fits it, so a page with an odd balance of text still follows
+the template, and a host may use several.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinerank.config import fresh_folder
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never part of an article.
@@ -31,6 +35,12 @@ MARKS = frozenset(
     " respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar"
     " tracking widget".split()
 )
+#: Those of them that also name parts of an article: such an element only goes if it is short or mostly links.
+DOUBTFUL = frozenset("recommended related replies reply respond search share sharing skip social".split())
+#: Elements of a page's head; any other one begins the page itself.
+HEAD = frozenset("head title base link meta style script noscript template".split())
+#: Names of the part of a page that holds the article.
+ARTICLE = re.compile(r"article|post|entry|story|content")
 CONTAINERS = frozenset("body article main section div td".split())
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span"
@@ -39,64 +49,81 @@ INLINE = frozenset(
 #: Elements that an opening tag of the same kind closes.
 ENDS_ITSELF = frozenset("p li dt dd tr td th option".split())
 
-#: Paths that win on a host: those with at least this part of the leading path's votes, at most so many.
-WINNING_SHARE = 0.2
-MOST_PATHS = 16
-#: Parts that each host's pages are dealt out to, so that a host with a large share of all pages is no single task.
-PARTS = 32
+#: A container encloses the article if it holds this part of the page's text outside links.
+MOST_TEXT = 0.8
+#: A page follows a path of its host that holds this part of its text.
+FITTING = 0.5
+#: Characters outside links that a doubtful element must have to stay.
+LEAST_PLAIN = 60
 
 
 class Blocks(HTMLParser):
-    """The text blocks of a page in order: (container path, text, characters outside links)."""
+    """The text blocks of a page in order: (container path, text, characters outside links, is a title)."""
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, str]] = []  # tag, skipped, path of the nearest container
-        self.found: list[tuple[str, str, int]] = []
+        # Per open element: tag, whether it is left out, path of the nearest container, whether it is part of an
+        # article, and the marked elements around it.
+        self.open: list[tuple[str, bool, str, bool, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, str, int, bool, tuple[int, ...]]] = []
+        self.marked: list[list] = []  # doubtful, characters, those outside links, holds a title
         self.parts: list[str] = []
         self.plain, self.links = 0, 0
         self.feed(html)
         self.close()
         self.end_block()
+        total = sum(len(text) for _, text, *_ in self.blocks)
+        out = {i for i, m in enumerate(self.marked) if self.is_surrounding(*m, total)}
+        self.found = [b[:4] for b in self.blocks if not out.intersection(b[4])]
+
+    @staticmethod
+    def is_surrounding(doubtful: bool, size: int, plain: int, title: bool, total: int) -> bool:
+        """Whether a marked element is what its name says. One that holds the title or nearly all
+        text is a wrapper named after something else, such as "no-sidebar"."""
+        if title or size > 0.9 * total:
+            return False
+        return not (doubtful and plain >= max(LEAST_PLAIN, 0.8 * size))
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.found.append((self.open[-1][2] if self.open else "", text, self.plain))
+            path, marked = (self.open[-1][2], self.open[-1][4]) if self.open else ("", ())
+            title = any(tag == "h1" for tag, *_ in self.open)
+            self.blocks.append((path, text, self.plain, title, marked))
+            for i in marked:
+                self.marked[i][1] += len(text)
+                self.marked[i][2] += min(self.plain, len(text))
+                self.marked[i][3] |= title
         self.parts, self.plain = [], 0
 
-    def is_skipped(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
-        if tag in SKIPPED:
-            return True
-        if tag == "header":
-            return not self.in_article()
-        if tag in ("html", "body", "article", "main"):
-            return False
-        named = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
-        marks = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())) if named else set()
-        hidden = any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
-        return hidden or bool(marks & MARKS) or "header" in marks and not self.in_article()
-
-    def in_article(self) -> bool:
-        """Whether the place is inside an article, where a header holds its title."""
-        return any(t in ("article", "main") for t, _, _ in self.open) or bool(
-            self.open and re.search(r"\.[^/]*(article|post|entry|story|content)", self.open[-1][2])
-        )
-
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD and any(t == "head" for t, *_ in self.open):
+            self.leave("head", among=frozenset())
         if tag not in INLINE:
             self.end_block()
-            if tag in ENDS_ITSELF and any(t == tag for t, _, _ in self.open):
+            if tag in ENDS_ITSELF and any(t == tag for t, *_ in self.open):
                 self.leave(tag, among=CONTAINERS | {"ul", "ol", "dl", "table"} - {tag})
         if tag == "br":
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, skipped, path = self.open[-1] if self.open else ("", False, "")
+        _, skipped, path, article, marked = self.open[-1] if self.open else ("", False, "", False, ())
+        given = {k: v for k, v in attrs if v}
         if tag in CONTAINERS:
-            names = sorted(re.sub(r"\d+", "", c) for k, v in attrs if k == "class" and v for c in v.split())
+            names = sorted(re.sub(r"\d+", "", c) for c in given.get("class", "").split())
             path = "/".join(filter(None, (path, ".".join([tag, *filter(None, names)]))))
-        self.open.append((tag, skipped or self.is_skipped(tag, attrs), path))
+        skipped |= tag in SKIPPED or tag == "header" and not article
+        if tag not in ("html", "body", "article", "main", "header"):
+            skipped |= any(k == "hidden" or k == "aria-hidden" and v == "true" for k, v in attrs)
+            named = " ".join(given.get(k, "") for k in ("class", "id", "role"))
+            words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower()))
+            skipped |= "header" in words and not article
+            if words & MARKS:
+                self.marked.append([words & MARKS <= DOUBTFUL, 0, 0, False])
+                marked = (*marked, len(self.marked) - 1)
+        inside = tag in ("article", "main") or given.get("id") in ("main", "content", "article")
+        article |= inside or tag in CONTAINERS and bool(ARTICLE.search(given.get("class", "")))
+        self.open.append((tag, skipped, path, article, marked))
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -108,7 +135,7 @@ class Blocks(HTMLParser):
         """Close the innermost open ``tag`` and all within it, unless an element of ``among`` lies between."""
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                self.links -= sum(t == "a" for t, _, _ in self.open[at:])
+                self.links -= sum(t == "a" for t, *_ in self.open[at:])
                 del self.open[at:]
                 return
             if self.open[at][0] in among:
@@ -120,52 +147,49 @@ class Blocks(HTMLParser):
             self.plain += 0 if self.links else len(data)
 
 
-def votes(html: str | None) -> dict[str, float]:
-    """The share of the page's text outside links that each container path holds."""
-    sums: dict[str, float] = {}
-    for path, _, plain in Blocks(html or "").found:
-        sums[path] = sums.get(path, 0) + plain
-    total = sum(sums.values())
-    return {path: n / total for path, n in sums.items() if n}
+def below(path: str, container: str) -> bool:
+    return path == container or path.startswith(f"{container}/") or not container
+
+
+def enclosing(found: list[tuple[str, str, int, bool]]) -> str:
+    """The innermost container with most text outside links and the page's title."""
+    sums: dict[str, int] = {"": 0}
+    for path, _, plain, _ in found:
+        names = path.split("/")
+        for outer in {"/".join(names[:i]) for i in range(len(names) + 1)}:
+            sums[outer] = sums.get(outer, 0) + plain
+    titles = [path for path, _, _, title in found if title]
+    fits = [p for p, n in sums.items() if n >= MOST_TEXT * sums[""] and (not titles or any(below(t, p) for t in titles))]
+    return max(fits, key=lambda p: (p.count("/") + bool(p), p))
 
 
 def main_text(html: str | None, paths: list[str] | None) -> str:
-    """The page's blocks in the given container paths or below them; where it has none of
-    them, those of its own leading container."""
+    """The page's blocks in the first of the given paths that fits it, else in its own choice."""
     found = Blocks(html or "").found
-    agreed = set(paths or ())
-    inside = [text for path, text, _ in found if path in agreed or any(path.startswith(f"{p}/") for p in agreed)]
-    if not inside and found:
-        sums: dict[str, int] = {}
-        for path, text, _ in found:
-            sums[path] = sums.get(path, 0) + len(text)
-        own = max(sums, key=sums.get)
-        inside = [text for path, text, _ in found if path == own or path.startswith(f"{own}/")]
-    return " ".join(inside)
+    total = sum(plain for _, _, plain, _ in found)
+    inside = lambda p: sum(plain for path, _, plain, _ in found if below(path, p))
+    titles = [path for path, _, _, title in found if title]
+    fits = (p for p in paths or () if inside(p) > FITTING * total and (not titles or any(below(t, p) for t in titles)))
+    chosen = next(fits, None)
+    chosen = enclosing(found) if chosen is None else chosen
+    return " ".join(text for path, text, *_ in found if below(path, chosen))
 
 
 def host_paths(pages: DataFrame) -> DataFrame:
-    """Per host the paths its pages agree on, from rows of host and html."""
+    """Per host the paths that several pages voted for, most votes first, from rows of host
+    and html. A page that finds none of them takes the one it voted for itself."""
 
     def voted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sums: dict[tuple[str, str], float] = {}
-            for host, html in zip(*map(pa.Array.to_pylist, batch.columns), strict=True):
-                for path, share in votes(html).items():
-                    sums[host, path] = sums.get((host, path), 0) + share
+            sums = Counter(zip(batch.column(0).to_pylist(), (enclosing(Blocks(h or "").found) for h in batch.column(1).to_pylist()), strict=True))
             hosts, paths = zip(*sums, strict=True) if sums else ((), ())
-            columns = [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sums.values(), pa.float64())]
+            columns = [pa.array(hosts, pa.string()), pa.array(paths, pa.string()), pa.array(sums.values(), pa.int64())]
             yield pa.RecordBatch.from_arrays(columns, ["host", "path", "votes"])
 
-    counted = pages.select("host", "html").mapInArrow(voted, "host string, path string, votes double")
-    counted = counted.groupBy("host", "path").agg(F.sum("votes").alias("votes"))
-    by_votes = Window.partitionBy("host").orderBy(F.desc("votes"), "path")
-    leading = counted.select("*", F.row_number().over(by_votes).alias("place")).where(F.col("place") <= MOST_PATHS)
-    entries = F.collect_list(F.struct("votes", "path"))
-    return leading.groupBy("host").agg(F.max("votes").alias("top"), entries.alias("entries")).select(
-        "host",
-        F.expr(f"transform(filter(entries, e -> e.votes >= {WINNING_SHARE} * top), e -> e.path)").alias("paths"),
-    )
+    counted = pages.select("host", "html").mapInArrow(voted, "host string, path string, votes long")
+    counted = counted.groupBy("host", "path").agg(F.sum("votes").alias("votes")).where("votes > 1")
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("votes")).alias("votes"), "path")))
+    return counted.groupBy("host").agg(F.transform(ordered, lambda e: e["path"]).alias("paths"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -175,6 +199,7 @@ def extract_text(pages: DataFrame) -> DataFrame:
     joined by one. A null page is empty; pages without a usable url share one vote;
     repeated rows give repeated results; other columns are not read.
     """
+    spark = pages.sparkSession
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
 
@@ -184,9 +209,10 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
     id_type = pages.schema["page_id"].dataType.simpleString()
-    dealt = pages.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)))
-    agreed = host_paths(pages).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
-    joined = dealt.join(agreed, ["host", "part"], "left").select("page_id", "url", "html", "paths")
+    # Once written, the table of paths has a known size: where it is small, the pages stay where they are.
+    folder = fresh_folder(spark, "host_paths")
+    host_paths(pages).write.parquet(folder)
+    joined = pages.join(spark.read.parquet(folder), "host", "left").select("page_id", "url", "html", "paths")
     texts = joined.mapInArrow(extracted, f"page_id {id_type}, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

@@ -126,3 +126,35 @@ def test_page_text_without_its_surroundings(spark):
     assert found[1] == ("Tést ab c d e f g", 17)
     assert found[3] == ("", 0) and found[4] == ("plain", 5) and found[2][0].startswith("Tést")
     assert html_text.extract_text(pages.limit(0)).count() == 0
+
+
+ARTICLE = "<h1>A title</h1><p>First words of the text, which go on for a while.</p><p>More of the same text, and then some more.</p>"
+WHOLE = "A title First words of the text, which go on for a while. More of the same text, and then some more."
+AROUND = '<div class="menu"><a href="/">Home</a></div>{}<div id="comments"><p>A reader says that this is wrong.</p></div>'
+
+
+@pytest.mark.parametrize(
+    "html,text",
+    [
+        ("<html><head><title>x</title><meta charset=utf-8><body>" + AROUND.format(f"<article>{ARTICLE}</article>"), WHOLE),
+        (f'<body class="x"><div class="no-sidebar comments-open">{AROUND.format(f"<div>{ARTICLE}</div>")}</div>', WHOLE),
+        (AROUND.format(f'<div id="main"><header><h1>A title</h1></header><div class="text">{ARTICLE[16:]}</div></div>'), WHOLE),
+        (AROUND.format(f'<main><h1>A title</h1><p>An introduction.</p><div class="text">{ARTICLE[16:]}</div></main>'), WHOLE[:7] + " An introduction." + WHOLE[7:]),
+        (
+            AROUND.format(f'<article>{ARTICLE}<p class="market-share">Its share of the market rose again last year, by far more than expected.</p>'
+                          '<p class="share">Share <a href="/">here</a></p></article>'),
+            WHOLE + " Its share of the market rose again last year, by far more than expected.",
+        ),
+    ],
+)
+def test_whole_articles_of_common_kinds_of_page(html, text):
+    """Invented pages: an open head, wrappers named after what they lack, titles beside the text, ambiguous names."""
+    assert html_text.main_text(html, None) == text
+
+
+def test_a_host_with_two_templates(spark):
+    one = AROUND.format(f'<div class="story">{ARTICLE}</div>')
+    two = AROUND.format(f'<main><section class="lead"><h1>Other</h1></section><section class="body">{ARTICLE[16:]}</section></main>')
+    pages = [(i, f"http://a.example/{i}", two if i % 5 == 0 else one) for i in range(20)]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: "Other" + WHOLE[7:] if i % 5 == 0 else WHOLE for i in range(20)}
