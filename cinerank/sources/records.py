@@ -8,7 +8,7 @@ quoted field. Only lines of records that span several are brought together again
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Markers that spreadsheets and statistics tools write for a missing value.
@@ -18,12 +18,12 @@ NULL_TOKENS = (
 )
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """The records of a CSV file or folder as written: file, place (in the file's order) and record.
 
-    Only line feeds end a record, and only outside quotes; a carriage return before one is
-    not part of it. Blank lines between records are skipped. A quote that is never closed
-    takes in the rest of its file. A missing path raises.
+    Only line feeds end a record, and with ``multiline`` only outside quotes: then a quote that
+    is never closed takes in the rest of its file. A carriage return before a line feed is not
+    part of the record. Blank lines between records are skipped. A missing path raises.
     """
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"),
@@ -32,6 +32,10 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         "value",
         F.regexp_count("value", F.lit('"')).alias("quotes"),
     )
+    bare = F.regexp_replace("record", r"\r\z", "").alias("record")
+    if not multiline:
+        records = lines.select("file", "split", "line", F.col("value").alias("record"))
+        return records.select("file", F.struct("split", "line").alias("place"), bare).where("trim(record) != ''")
     # One row for each split of a file.
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"))
@@ -53,18 +57,13 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     parts = F.array_sort(F.collect_list(F.struct("split", "line", "value")))
     joined = pieces.groupBy("file", "begun").agg(F.array_join(F.transform(parts, lambda p: p["value"]), "\n").alias("record"))
     records = whole.unionByName(joined.select("file", "begun.split", "begun.line", "record"))
-    bare = F.regexp_replace("record", r"\r\z", "")
-    return records.select("file", F.struct("split", "line").alias("place"), bare.alias("record")).where("record != ''")
+    return records.select("file", F.struct("split", "line").alias("place"), bare).where("trim(record) != ''")
 
 
-def quoted_name(name: str) -> Column:
-    return F.col(f"`{name.replace('`', '``')}`")
-
-
-def read_record_fields(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",)) -> DataFrame:
+def read_record_fields(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",), multiline: bool = True) -> DataFrame:
     """A headed CSV with every column as text. Each file's first record is its header; a field
     equal to one of ``null_tokens``, quoted or not, is NULL, as is a missing one."""
-    records = read_records(spark, path)
+    records = read_records(spark, path, multiline)
     firsts = records.groupBy("file").agg(F.min("place").alias("first"), F.min_by("record", "place").alias("header"))
     header = firsts.orderBy("file").select("header").first()
     if header is None:
@@ -76,6 +75,7 @@ def read_record_fields(spark: SparkSession, path: str, null_tokens: tuple[str, .
     first = spark.range(1).select(F.from_csv(F.lit(header[0].lstrip("﻿")), slots, options).alias("f")).first()["f"]
     names = [n for n in first if n is not None]
     fields = F.from_csv("record", ", ".join(f"c{i} string" for i in range(len(names))), options)
-    body = records.join(firsts.select("file", "first"), "file").where(F.col("place") != F.col("first")).select(fields.alias("f"))
+    # One row for each file: sent along, so that rows stay in order and in place.
+    body = records.join(F.broadcast(firsts.select("file", "first")), "file").where(F.col("place") != F.col("first")).select(fields.alias("f"))
     value = lambda i: F.when(~F.col(f"f.c{i}").isin(*null_tokens), F.col(f"f.c{i}"))
     return body.select(*(value(i).alias(name) for i, name in enumerate(names)))

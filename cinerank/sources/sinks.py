@@ -21,6 +21,24 @@ def _text(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit(""))
 
 
+#: Characters of a key that would end it or its line, and the sign that marks them.
+KEY_SIGNS = {"%": "%25", "\t": "%09", "\n": "%0A", "\r": "%0D"}
+
+
+def written_key(key: Column) -> Column:
+    """A key as it stands before the tab of its line."""
+    for sign, code in KEY_SIGNS.items():
+        key = F.replace(key, F.lit(sign), F.lit(code))
+    return key
+
+
+def read_key(text: Column) -> Column:
+    """The key that :func:`written_key` wrote."""
+    for sign, code in reversed(KEY_SIGNS.items()):
+        text = F.replace(text, F.lit(code), F.lit(sign))
+    return text
+
+
 # ---------------------------------------------------------------- grouped text lines
 
 
@@ -39,7 +57,7 @@ def grouped_lines(
     ordered = F.transform(F.array_sort(entries), lambda s: F.struct(*[s[f].alias(f) for f in fields]))
     return ranked.groupBy(group).agg(ordered.alias("_list")).select(
         F.col(group).alias(group),
-        F.concat(F.col(group), F.lit("\t"), F.to_json("_list", JSON_OPTIONS)).alias("line"),
+        F.concat(written_key(F.col(group)), F.lit("\t"), F.to_json("_list", JSON_OPTIONS)).alias("line"),
     )
 
 
@@ -51,7 +69,7 @@ def write_grouped_text(ranked: DataFrame, path: str, mode: str = "errorifexists"
 def read_grouped_text(spark: SparkSession, path: str, group: str = "genre") -> DataFrame:
     """The lines of a grouped text folder with the group each belongs to."""
     lines = spark.read.text(path)
-    return lines.select(F.substring_index("value", "\t", 1).alias(group), F.col("value").alias("line"))
+    return lines.select(read_key(F.substring_index("value", "\t", 1)).alias(group), F.col("value").alias("line"))
 
 
 def parse_grouped_line(line: Column, element: T.DataType) -> Column:
@@ -104,14 +122,14 @@ def print_report(lines: DataFrame) -> None:
 def write_keyed_text(df: DataFrame, path: str, key: str, value_fields: Sequence[str], mode: str = "errorifexists") -> None:
     """One line per row: the key, a tab, then the value fields as a JSON object."""
     value = F.to_json(F.struct(*[F.col(f) for f in value_fields]), JSON_OPTIONS)
-    df.select(F.concat(F.col(key), F.lit("\t"), value).alias("value")).write.mode(mode).text(path)
+    df.select(F.concat(written_key(F.col(key)), F.lit("\t"), value).alias("value")).write.mode(mode).text(path)
 
 
 def read_keyed_text(spark: SparkSession, path: str, key: str, value_schema: T.StructType | str) -> DataFrame:
     """Records written by :func:`write_keyed_text`: the key and the value's fields."""
     lines = spark.read.text(path)
     parsed = lines.select(
-        F.expr("substring(value, 1, instr(value, '\t') - 1)").alias(key),
+        read_key(F.expr("substring(value, 1, instr(value, '\t') - 1)")).alias(key),
         F.from_json(F.expr("substring(value, instr(value, '\t') + 1)"), value_schema).alias("_v"),
     )
     return parsed.select(key, "_v.*")

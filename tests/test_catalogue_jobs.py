@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cinerank.operators.components import connected_components
 from cinerank.plans import film_groups, rankings, recommendations, similar_movies
-from cinerank.sources import files, records
+from cinerank.sources import files, records, sinks
 from cinerank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, read_ratings
 from cinerank.streaming import current_ratings
 from tests.conftest import data_root
@@ -150,3 +150,19 @@ def test_spreadsheets_with_line_breaks_in_fields(spark, tmp_path):
     assert found == [(int(a), null(b), float(c) if null(c) else None, d) for a, b, c, d in rows]
     with pytest.raises(Exception, match="(?i)path"):
         files.spreadsheet_to_parquet(spark, f"{tmp_path}/missing.csv", f"{tmp_path}/none.parquet")
+
+
+def test_a_lone_carriage_return_stays_in_its_field(spark, tmp_path):
+    (tmp_path / "lines.csv").write_bytes(b'a,b\r\n1,x\ry\r\n\r\n2,"q, ""r"""\r\n3\n"open,4\n5,6,7\n')
+    found = spark_rows(files.read_csv_text(spark, f"{tmp_path}/lines.csv"))
+    assert found[:3] + found[4:] == [("1", "x\ry"), ("2", 'q, "r"'), ("3", None), ("5", "6")] and found[3][0] == "open,4"
+
+
+def test_keys_with_tabs_and_breaks_read_back(spark, tmp_path):
+    keys = ["Drama", "a\tb", "100%", "%09", "a\nb\r", ""]  # made-up genres
+    rows = [(k, 1, f"t{i}", 1990, 3.5) for i, k in enumerate(keys)]
+    ranked = spark.createDataFrame(rows, "genre string, rank int, title string, year int, rating double")
+    sinks.write_keyed_text(ranked, f"{tmp_path}/keyed", "genre", ["title"])
+    assert sorted(spark_rows(sinks.read_keyed_text(spark, f"{tmp_path}/keyed", "genre", "title string"))) == sorted((k, t) for k, _, t, *_ in rows)
+    sinks.write_grouped_text(ranked, f"{tmp_path}/grouped")
+    assert sorted(r.genre for r in sinks.read_grouped_text(spark, f"{tmp_path}/grouped").collect()) == sorted(keys)
