@@ -227,9 +227,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.75) -> DataFrame:
     crowded = written(crowded_regions(forest(sets)), "crowded")
     compared, step = tried.union(apart.select("a", "b")), 2
     while True:
+        # Candidates whose documents have come together since need no further look.
+        apart = written(between(apart.select("a", "b"), components), f"apart{step}")
         central = written(hubs(rest, components, sets, similarity - SLACK), f"hubs{step}")
         in_regions = written(region_hubs(crowded, central, components), f"region_hubs{step}")
-        offered = to_hubs(apart, components, central).union(to_region_hubs(crowded, in_regions, components, similarity))
+        offered = to_hubs(apart, central).union(to_region_hubs(crowded, in_regions, components, similarity))
         offered = written(offered.distinct().join(compared, ["a", "b"], "left_anti"), f"offered{step}")
         links = written(linked(offered, texts, similarity), f"links{step}")
         if links.isEmpty():
@@ -262,10 +264,9 @@ def hubs(found: DataFrame, components: DataFrame, sets: DataFrame, least: float)
     return central.withColumn("place", F.row_number().over(by_weight)).where(F.col("place") <= HUBS).select("component", "id", "weight")
 
 
-def to_hubs(apart: DataFrame, components: DataFrame, central: DataFrame) -> DataFrame:
-    """For candidates that lie between two components, each document with the other's hubs."""
-    rest = between(apart, components)
-    outside = rest.select(F.col("a").alias("x"), F.col("cb").alias("component")).union(rest.select("b", "ca"))
+def to_hubs(apart: DataFrame, central: DataFrame) -> DataFrame:
+    """For candidates that lie between the components ca and cb, each document with the other's hubs."""
+    outside = apart.select(F.col("a").alias("x"), F.col("cb").alias("component")).union(apart.select("b", "ca"))
     pairs = outside.distinct().join(central, "component").where("x != id")
     return pairs.select(F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
 
