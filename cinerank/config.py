@@ -65,13 +65,9 @@ def fresh_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/cinerank/{job}/{uuid.uuid4().hex}"
 
 
-def export_target(spark: SparkSession, job: str, output_dir: str | None = None) -> tuple[str, str]:
-    """The folder and save mode for one export of ``job``.
+def export_target(spark: SparkSession, job: str, output_dir: str | None = None) -> str:
+    """The folder for one export of ``job``: the caller's, or a new one below the work folder.
 
-    Without ``output_dir`` the job makes a new folder of its own below the work folder
-    and may replace what it wrote there. A caller-named folder is never replaced or
-    removed: writing fails if it already exists.
+    Exports never replace or remove anything: writing fails if the folder already exists.
     """
-    if output_dir is None:
-        return fresh_folder(spark, job), "overwrite"
-    return output_dir, "errorifexists"
+    return output_dir or fresh_folder(spark, job)

@@ -15,8 +15,8 @@ def parquet_to_csv_job(
     spark: SparkSession, data_dir: str, table: str = "contact_sheet", output_dir: str | None = None
 ) -> DataFrame:
     """Convert one Parquet table to a headed CSV; returns the CSV read back with the source types."""
-    out, mode = export_target(spark, "parquet_to_csv", output_dir)
-    return files.parquet_to_csv(spark, table_path(data_dir, table), f"{out}/{table}.csv", mode)
+    out = export_target(spark, "parquet_to_csv", output_dir)
+    return files.parquet_to_csv(spark, table_path(data_dir, table), f"{out}/{table}.csv")
 
 
 def parquet_schema_job(spark: SparkSession, data_dir: str, tables: Sequence[str] = TABLES) -> DataFrame:

@@ -48,7 +48,7 @@ def movie_lines_delimited_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_and_quarantine(
-    movie_lines: DataFrame, rating_lines: DataFrame, output_dir: str, mode: str = "errorifexists"
+    movie_lines: DataFrame, rating_lines: DataFrame, output_dir: str
 ) -> dict[str, DataFrame]:
     """Validate both line tables and write the outcome below ``output_dir``.
 
@@ -59,7 +59,7 @@ def validate_and_quarantine(
     """
     spark = movie_lines.sparkSession
     checked = parse.validate_lines(movie_lines, "movies").unionByName(parse.validate_lines(rating_lines, "ratings"))
-    checked.write.mode(mode).partitionBy("source", "valid").parquet(f"{output_dir}/checked")
+    checked.write.partitionBy("source", "valid").parquet(f"{output_dir}/checked")
     checked = spark.read.schema(CHECKED_SCHEMA).parquet(f"{output_dir}/checked")
     good_movies = checked.where((F.col("source") == "movies") & F.col("valid"))
     typed_movies = parse.parse_movie_rows(good_movies.select(F.col("line").alias("value"))).select(
@@ -77,7 +77,7 @@ def validate_and_quarantine(
     # The three writes read disjoint partitions of the checked lines; submitted from
     # separate threads they run as concurrent Spark jobs and share the executors.
     with ThreadPoolExecutor(max_workers=len(outputs)) as pool:
-        done = [pool.submit(df.write.mode(mode).parquet, f"{output_dir}/{name}") for name, df in outputs.items()]
+        done = [pool.submit(df.write.parquet, f"{output_dir}/{name}") for name, df in outputs.items()]
         for future in done:
             future.result()
     tables = {name: spark.read.parquet(f"{output_dir}/{name}") for name in ("movies", "ratings", "quarantine")}
@@ -86,9 +86,9 @@ def validate_and_quarantine(
 
 def lines_validate_quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validation flags ``(source, line_no, valid)`` of every non-header line of both exports."""
-    out, mode = export_target(spark, "lines_validate_quarantine", output_dir)
+    out = export_target(spark, "lines_validate_quarantine", output_dir)
     tables = validate_and_quarantine(
-        read_table(spark, data_dir, "movie_lines"), read_table(spark, data_dir, "rating_lines"), out, mode
+        read_table(spark, data_dir, "movie_lines"), read_table(spark, data_dir, "rating_lines"), out
     )
     return tables["checked"].select("source", "line_no", "valid")
 

@@ -160,11 +160,11 @@ def top_movies_rounded_job(
     rows = top_movies_rounded(
         read_movies(spark, data_dir), read_ratings(spark, data_dir), genres, n, year_from, year_to, title_regex
     )
-    out, mode = export_target(spark, "top_movies_rounded", report_dir)
-    rows.write.mode(mode).parquet(f"{out}/rows")
+    out = export_target(spark, "top_movies_rounded", report_dir)
+    rows.write.parquet(f"{out}/rows")
     rows = spark.read.parquet(f"{out}/rows")
     lines = sinks.report_lines(rows, [F.col("position"), F.col("rank")])
-    sinks.write_report(lines, f"{out}/report", mode=mode)
+    sinks.write_report(lines, f"{out}/report")
     if echo:
         sinks.print_report(sinks.read_report(spark, f"{out}/report"))
     return rows.orderBy("position", "rank")
@@ -253,8 +253,8 @@ def top_movies_pooled_job(
     rows = top_movies_pooled(
         read_movies(spark, data_dir), read_ratings(spark, data_dir), n, genres, year_from, year_to, title_regex
     )
-    out, mode = export_target(spark, "top_movies_pooled", output_dir)
-    files.write_csv(rows, out, mode=mode, partition_by=["genre"])
+    out = export_target(spark, "top_movies_pooled", output_dir)
+    files.write_csv(rows, out, partition_by=["genre"])
     back = files.read_back_csv(spark, out, POOLED_SCHEMA)
     return back.select("genre", "rank", "title", "year", "rate")
 
@@ -273,8 +273,8 @@ def top_movies_by_title_job(
     rows = top_movies_by_title(
         read_movies(spark, data_dir), read_ratings(spark, data_dir), n, genres, year_from, year_to, title_regex
     )
-    out, mode = export_target(spark, "top_movies_by_title", output_dir)
-    files.write_csv(rows, out, mode=mode)
+    out = export_target(spark, "top_movies_by_title", output_dir)
+    files.write_csv(rows, out)
     return files.read_back_csv(spark, out, rows.schema)
 
 
@@ -337,11 +337,11 @@ def top_movies_nested_files(
     movie_lines = drop_header_lines(read_lines(spark, movies_path), first_line(spark, movies_path))
     rating_lines = drop_header_lines(read_lines(spark, ratings_path), first_line(spark, ratings_path))
     nested = top_movies_nested_lines(movie_lines, rating_lines, **params)
-    out, mode = export_target(spark, "top_movies_nested", output_dir)
+    out = export_target(spark, "top_movies_nested", output_dir)
     flat = nested.select("genre", F.posexplode("movies").alias("rank", "m")).select(
         "genre", "rank", "m.title", "m.year", "m.rating"
     )
-    sinks.write_grouped_text(flat, out, mode=mode)
+    sinks.write_grouped_text(flat, out)
     back = sinks.read_grouped_text(spark, out)
     return back.select("genre", sinks.parse_grouped_line(F.col("line"), NESTED_ELEMENT).alias("movies"))
 

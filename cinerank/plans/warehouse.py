@@ -1,7 +1,7 @@
 """A staged catalogue warehouse in Spark's catalog: staging tables, views, a serving table.
 
 The load is a full refresh: databases and typed Parquet tables are created if absent
-and emptied before each load, so running it twice leaves the same tables. The
+and start empty in a new folder at each load, so running it twice leaves the same tables. The
 serving table holds one row per movie and genre token with the movie's mean rating;
 requests against it go through the SQL table function ``filter_movies``.
 
@@ -52,15 +52,12 @@ def create_database(spark: SparkSession, name: str, location_root: str | None =
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{root}/{name}.db'")
 
 
-def ensure_table(spark: SparkSession, name: str, columns: str) -> None:
-    """Create a typed Parquet table if absent."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet")
-
-
 def refresh_table(spark: SparkSession, name: str, columns: str) -> None:
-    """Ensure a typed table exists and is empty, so the following load is idempotent."""
-    ensure_table(spark, name, columns)
-    spark.sql(f"TRUNCATE TABLE {name}")
+    """Ensure a typed table exists and is empty, so the following load is idempotent.
+
+    The table is moved to a new, empty folder; files of earlier loads are not touched.
+    """
+    external_table(spark, name, fresh_folder(spark, "tables"), columns=columns)
 
 
 def insert_select(spark: SparkSession, table: str, columns: Sequence[str], rows: DataFrame) -> None:
@@ -72,8 +69,8 @@ def insert_select(spark: SparkSession, table: str, columns: Sequence[str], rows:
     spark.catalog.dropTempView(view)
 
 
-def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet") -> None:
-    """(Re)register ``name`` as an external table over existing files; data is never touched.
+def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parquet", columns: str | None = None) -> None:
+    """(Re)register ``name`` as an external table over the files at ``path``; data is never touched.
 
     An existing table of that name is replaced only if it is external too (dropping it
     removes metadata only); a managed table is refused rather than dropped.
@@ -83,7 +80,8 @@ def external_table(spark: SparkSession, name: str, path: str, fmt: str = "parque
         if kind != "EXTERNAL":
             raise ValueError(f"{name} exists as a {kind.lower()} table; refusing to replace it")
         spark.sql(f"DROP TABLE {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    typed = f"({columns}) " if columns else ""
+    spark.sql(f"CREATE TABLE {name} {typed}USING {fmt} LOCATION '{path}'")
 
 
 def snapshot(spark: SparkSession, table: str, job: str) -> DataFrame:
@@ -351,7 +349,7 @@ def answer_request(
         print(REPORT_HEADER)
         for row in result.orderBy("position", "rank").toLocalIterator():
             print("; ".join("" if v is None else str(v) for v in (row.genre, row.title, row.movie_year, row.rating)))
-    spark.sql(f"TRUNCATE TABLE {response}")
+    refresh_table(spark, response, RESPONSE_COLUMNS)
     return result
 
 

@@ -61,9 +61,9 @@ def grouped_lines(
     )
 
 
-def write_grouped_text(ranked: DataFrame, path: str, mode: str = "errorifexists", **kw) -> None:
+def write_grouped_text(ranked: DataFrame, path: str, **kw) -> None:
     """Write :func:`grouped_lines` as a text folder, one line per group."""
-    grouped_lines(ranked, **kw).select("line").write.mode(mode).text(path)
+    grouped_lines(ranked, **kw).select("line").write.text(path)
 
 
 def read_grouped_text(spark: SparkSession, path: str, group: str = "genre") -> DataFrame:
@@ -96,9 +96,9 @@ def report_lines(rows: DataFrame, order: Sequence[Column], fields: Sequence[str]
     return header.unionByName(body.select(F.col("line_no").cast("int"), "line"))
 
 
-def write_report(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_report(lines: DataFrame, path: str) -> None:
     """Write report lines as one text file, header first."""
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.mode(mode).text(path)
+    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:
@@ -119,10 +119,10 @@ def print_report(lines: DataFrame) -> None:
 # ---------------------------------------------------------------- key <TAB> value text
 
 
-def write_keyed_text(df: DataFrame, path: str, key: str, value_fields: Sequence[str], mode: str = "errorifexists") -> None:
+def write_keyed_text(df: DataFrame, path: str, key: str, value_fields: Sequence[str]) -> None:
     """One line per row: the key, a tab, then the value fields as a JSON object."""
     value = F.to_json(F.struct(*[F.col(f) for f in value_fields]), JSON_OPTIONS)
-    df.select(F.concat(written_key(F.col(key)), F.lit("\t"), value).alias("value")).write.mode(mode).text(path)
+    df.select(F.concat(written_key(F.col(key)), F.lit("\t"), value).alias("value")).write.text(path)
 
 
 def read_keyed_text(spark: SparkSession, path: str, key: str, value_schema: T.StructType | str) -> DataFrame:
@@ -138,9 +138,9 @@ def read_keyed_text(spark: SparkSession, path: str, key: str, value_schema: T.St
 # ---------------------------------------------------------------- JSON documents
 
 
-def write_json(df: DataFrame, path: str, mode: str = "errorifexists", partition_by: list[str] | None = None) -> None:
+def write_json(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """One JSON document per row, NULLs written as ``null``."""
-    writer = df.write.mode(mode).options(**JSON_OPTIONS)
+    writer = df.write.options(**JSON_OPTIONS)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.json(path)

@@ -4,22 +4,17 @@ The rating log arrives in parts, late and repeated rows included. An update read
 table and the new part only. Which row wins depends on the rows alone, so the table is the
 same however the log is cut, and applying a part twice changes nothing.
 
-Every update writes a new version of the table beside the others and then adds it to a short
-list of versions; readers take the last one listed, so they never see half an update. Old
-versions are never removed here: delete those no longer needed.
+Every update saves a new version of the table beside the others.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cinerank.sources.tables import RATINGS_SCHEMA
-
-VERSIONS_SCHEMA = "version long, folder string"
+from cinerank.streaming.versions import last_version, save_version
 
 
 def latest_ratings(ratings: DataFrame) -> DataFrame:
@@ -29,34 +24,22 @@ def latest_ratings(ratings: DataFrame) -> DataFrame:
     return found.select("userId", "movieId", "newest.rating", "newest.timestamp")
 
 
-def _save(table: DataFrame, folder: str, version: int) -> None:
-    name = f"table_{version}_{uuid.uuid4().hex}"
-    table.write.parquet(f"{folder}/{name}")
-    listed = table.sparkSession.createDataFrame([(version, name)], VERSIONS_SCHEMA)
-    listed.coalesce(1).write.mode("append").parquet(f"{folder}/versions")
-
-
-def _last_version(spark: SparkSession, folder: str) -> tuple[int, str]:
-    versions = spark.read.schema(VERSIONS_SCHEMA).parquet(f"{folder}/versions")
-    return tuple(versions.orderBy(F.desc("version"), "folder").first())
-
-
 def create_table(spark: SparkSession, folder: str) -> None:
     """Start an empty table of current ratings in a new folder."""
-    _save(spark.createDataFrame([], RATINGS_SCHEMA), folder, 0)
+    save_version(spark.createDataFrame([], RATINGS_SCHEMA), folder, 0)
 
 
 def current_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """The saved table as of the last update: ``(userId, movieId, rating, timestamp)``."""
-    return spark.read.schema(RATINGS_SCHEMA).parquet(f"{folder}/{_last_version(spark, folder)[1]}")
+    return spark.read.schema(RATINGS_SCHEMA).parquet(last_version(spark, folder)[1])
 
 
 def apply_part(spark: SparkSession, folder: str, part: DataFrame) -> None:
     """Update the saved table with a further part of the rating log. One update runs at a time."""
-    version, name = _last_version(spark, folder)
-    saved = spark.read.schema(RATINGS_SCHEMA).parquet(f"{folder}/{name}")
+    version, path = last_version(spark, folder)
+    saved = spark.read.schema(RATINGS_SCHEMA).parquet(path)
     # The part is reduced before it meets the saved rows, which are unique already.
-    _save(latest_ratings(saved.unionByName(latest_ratings(part.select(*saved.columns)))), folder, version + 1)
+    save_version(latest_ratings(saved.unionByName(latest_ratings(part.select(*saved.columns)))), folder, version + 1)
 
 
 def start_current_ratings(stream: DataFrame, folder: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:

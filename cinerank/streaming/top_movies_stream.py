@@ -2,31 +2,31 @@
 
 Design:
 
-* The catalogue is static; its usable entries are parsed once, kept (memory and
-  disk) for the life of the query and joined in every micro-batch.
+* The catalogue is static; its usable entries are parsed once, written to the work
+  folder and joined in every micro-batch.
 * The ratings stream is aggregated by Spark's stateful streaming aggregation into a
   mergeable ``(rating_sum, rating_count)`` per movie; with a filtered request only the
   candidate movies' ratings reach the state (stream-static semi join). There is no event-time window and
   no watermark, so a late rating is never dropped: it simply updates its movie's
   totals whenever it arrives. The state is one row per movie, not per rating.
 * Every micro-batch sees the updated totals (complete mode), turns them into means,
-  ranks, and publishes the ranking under ``<output>/ranking/batch_id=<n>``. Writing per
-  batch id makes a replayed batch overwrite its own output, so together with the
-  query's checkpoint (offsets and state) a restart after a stop counts every rating
-  exactly once.
+  ranks, and saves the ranking as the version of its batch id. A replayed batch saves the
+  same ranking once more, so together with the query's checkpoint (offsets and state) a
+  restart after a stop counts every rating exactly once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cinerank.config import fresh_folder
 from cinerank.plans.top_movies import entries_with_means, filtered_entries, rank_top
 from cinerank.sources.tables import RATINGS_SCHEMA
+from cinerank.streaming.versions import last_version, save_version
 
 
 def rating_totals(ratings_stream: DataFrame) -> DataFrame:
@@ -61,18 +61,18 @@ def start_top_movies_stream(
     With ``available_now`` the query processes everything present, in as many batches as
     the source allows, and stops; otherwise it keeps running for new files.
     """
-    # The static side is parsed once and kept for every micro-batch. Ratings of movies
+    # The static side is parsed once for all micro-batches. Ratings of movies
     # outside it stay in the totals: the catalogue may have grown at the next start.
-    entries = filtered_entries(movies, genres, year_from, year_to, title_regex).persist(StorageLevel.MEMORY_AND_DISK)
+    entries = filtered_entries(movies, genres, year_from, year_to, title_regex)
+    parsed = fresh_folder(movies.sparkSession, "stream_entries")
+    entries.write.parquet(parsed)
+    entries = movies.sparkSession.read.schema(entries.schema).parquet(parsed)
 
     def publish(totals: DataFrame, batch_id: int) -> None:
         means = totals.where(F.col("rating_count") > 0).select(
             "movieId", (F.col("rating_sum") / F.col("rating_count")).alias("rating")
         )
-        ranking = rank_top(entries_with_means(entries, means), n)
-        # Only a replay of this batch (after a restart) finds the folder already written;
-        # it replaces that earlier attempt of the same batch.
-        ranking.write.mode("overwrite").parquet(f"{output_dir}/ranking/batch_id={batch_id}")
+        save_version(rank_top(entries_with_means(entries, means), n), f"{output_dir}/ranking", batch_id)
 
     writer = (
         rating_totals(ratings_stream)
@@ -86,7 +86,4 @@ def start_top_movies_stream(
 
 def current_ranking(spark: SparkSession, output_dir: str) -> DataFrame:
     """The ranking published by the latest completed micro-batch."""
-    published = spark.read.parquet(f"{output_dir}/ranking")
-    latest = published.agg(F.max("batch_id").alias("batch_id"))
-    # The one-row table of the latest batch id selects that batch's partition.
-    return published.join(F.broadcast(latest), "batch_id").select("genre", "rank", "title", "year", "rating")
+    return spark.read.parquet(last_version(spark, f"{output_dir}/ranking")[1])

@@ -35,7 +35,7 @@ ODD_TITLES = [
 def test_csv_round_trip_keeps_text_exact(spark):
     out = scratch() + "/movies"
     df = spark.createDataFrame(ODD_TITLES, MOVIES_SCHEMA)
-    files.write_csv(df, out, mode="overwrite")
+    files.write_csv(df, out)
     back = files.read_back_csv(spark, out, MOVIES_SCHEMA)
     got = sorted((tuple(r) for r in back.collect()), key=lambda r: r[0])
     # An empty string and NULL are both written as an empty field; both come back NULL.
@@ -47,7 +47,7 @@ def test_partitioned_csv_reads_genre_from_folders(spark):
     out = scratch() + "/ranked"
     df = spark.createDataFrame([("Sci-Fi", 1, "A, b", 2000, 4.5), ("War/Peace", 1, "C", 1999, 3.0)],
                                "genre STRING, rank INT, title STRING, year INT, rating DOUBLE")
-    files.write_csv(df, out, mode="overwrite", partition_by=["genre"])
+    files.write_csv(df, out, partition_by=["genre"])
     assert {d for d in os.listdir(out) if d.startswith("genre=")} == {"genre=Sci-Fi", "genre=War%2FPeace"}
     back = files.read_back_csv(spark, out, "rank INT, title STRING, year INT, rating DOUBLE, genre STRING")
     assert sorted(tuple(r) for r in back.select("genre", "rank", "title", "year", "rating").collect()) == sorted(
@@ -140,7 +140,7 @@ def test_keyed_text_round_trip(spark):
     out = scratch() + "/keyed"
     df = spark.createDataFrame([("Drama", 'Tab\there "q"', 1999), ("", None, None), ("War", "Café", 2001)],
                                "genre STRING, title STRING, year INT")
-    sinks.write_keyed_text(df, out, "genre", ["title", "year"], mode="overwrite")
+    sinks.write_keyed_text(df, out, "genre", ["title", "year"])
     back = sinks.read_keyed_text(spark, out, "genre", "title STRING, year INT")
     assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
 
