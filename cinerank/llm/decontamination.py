@@ -53,17 +53,21 @@ def overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         spaced = (F.col("mask") < len(MASKS)) & (F.col("size") >= LEAST_SPACED)
         whole = (F.col("mask") >= len(MASKS)) & (F.col("size") == F.col("span"))
         marks = marks.where("place + span <= size").where(spaced | whole).drop("mask")
-        hits = seeded.join(F.broadcast(marks), "seed").join(F.broadcast(own), "item_id")
+        # No window with the seed reaches further than this, and a long text must not go along with each of its hits.
+        before = F.least("at", F.lit(WINDOW - 1))
+        around = F.slice("words", F.col("at") - before + 1, 2 * WINDOW - 1).alias("around")
+        hits = seeded.join(F.broadcast(marks), "seed").select(*marks.columns, "doc_id", around, before.alias("before"))
+        hits = hits.join(F.broadcast(own), "item_id")
         # The document is laid against the item; windows that hold the seed start between first and last.
         length = F.least(F.lit(WINDOW), "size")
         laid = hits.select(
-            *("doc_id", "item_id", "words", "item"),
+            *("doc_id", "item_id", "around", "item"),
             F.greatest(F.lit(0), F.col("place") + F.col("span") - length).alias("first"),
             F.least("place", F.col("size") - length).alias("last"),
-            (F.col("at") - F.col("place")).alias("shift"),
+            (F.col("before") - F.col("place")).alias("shift"),
             length.alias("length"),
         )
-        equal = "size(filter(sequence({0}, {1} + length - 1), i -> get(item, i) = get(words, i + shift))) / length"
+        equal = "size(filter(sequence({0}, {1} + length - 1), i -> get(item, i) = get(around, i + shift))) / length"
         # Most seeds are shared by chance: there all windows together hold too few equal tokens.
         laid = laid.where(F.expr(equal.format("first", "last")) >= EQUAL_SHARE)
         best = F.expr(f"array_max(transform(sequence(first, last), s -> {equal.format('s', 's')}))")

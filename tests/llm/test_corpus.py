@@ -119,6 +119,15 @@ def test_parts_of_benchmark_items_are_found_as_by_brute_force(spark):
     assert {r.doc_id for r in found.where("contaminated").collect()} == expected
 
 
+def test_long_text_that_repeats_a_benchmark_passage(spark):
+    """Made up: 30,000 words with a hit at nearly every one. Together, copies of the text would not fit in memory."""
+    item = words(30)
+    docs = spark.createDataFrame([(1, " ".join(item * 1000)), (2, " ".join(words(90)))], "doc_id long, text string")
+    bench = spark.createDataFrame([(7, " ".join(item))], "item_id long, text string")
+    found = decontamination.decontaminate(docs, bench).collect()
+    assert {r.doc_id: r.item_ids for r in found} == {1: [7], 2: []}
+
+
 def test_revisits_take_the_latest_earlier_response(spark):
     at = lambda hour: datetime.datetime(2020, 1, 1, hour)
     old, new = {"ETag": "a", "Content-Type": "t"}, {"ETag": "b", "Content-Type": "t"}
