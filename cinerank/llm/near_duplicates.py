@@ -291,21 +291,34 @@ def region_hubs(crowded: DataFrame, central: DataFrame, components: DataFrame) -
     )
 
 
+def with_region_hubs(crowded: DataFrame, in_regions: DataFrame, components: DataFrame) -> DataFrame:
+    """Each document of a region once: id, sketch, own (its component) and hubs, the list of all hubs
+    there. Where every hub is of the document's own component, there is no row."""
+    # A region may hold a large share of all documents: they are dealt out, and its few hubs go to every part.
+    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
+    named = crowded.join(components, "id", "left").withColumn("own", F.coalesce("component", "id")).withColumn("part", part)
+    lists = in_regions.groupBy("region").agg(
+        F.collect_list(F.struct("of", "hub", "hub_sketch")).alias("hubs"), F.min("of").alias("least"), F.max("of").alias("most")
+    )
+    everywhere = lists.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
+    return named.join(everywhere, ["region", "part"]).where("own != least or own != most").select("id", "sketch", "own", "hubs")
+
+
 def to_region_hubs(crowded: DataFrame, in_regions: DataFrame, components: DataFrame, similarity: float) -> DataFrame:
     """Each document of a region with those hubs of other components whose sketches look like its own."""
 
     def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        width = TREES * VALUES // 4
         for batch in batches:
-            near = np.flatnonzero(alikeness(*(matrix(c, TREES * VALUES // 4) for c in batch.columns[2:])) >= similarity - SLACK)
-            yield batch.select(["x", "hub"]).take(pa.array(near))
-
-    # A region may hold a large share of all documents: they are dealt out, and its hubs go to every part.
-    part = F.pmod(F.xxhash64("id"), F.lit(PARTS))
-    named = crowded.join(components, "id", "left").withColumn("own", F.coalesce("component", "id")).withColumn("part", part)
-    everywhere = in_regions.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)).cast("array<bigint>")))
-    pairs = named.join(everywhere, ["region", "part"]).where("own != of").select(F.col("id").alias("x"), "hub", "sketch", "hub_sketch")
-    found = pairs.mapInArrow(met, "x long, hub long")
-    return found.select(F.least("x", "hub").alias("a"), F.greatest("x", "hub").alias("b"))
+            lists = batch.column(3)
+            row = np.repeat(np.arange(len(batch)), np.diff(lists.offsets.to_numpy()))
+            of, hub, sketches = lists.flatten().flatten()
+            near = np.flatnonzero(batch.column(2).to_numpy()[row] != of.to_numpy())
+            near = near[alikeness(matrix(batch.column(1), width)[row[near]], matrix(sketches, width)[near]) >= similarity - SLACK]
+            ends = batch.column(0).to_numpy()[row[near]], hub.to_numpy()[near]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(*ends)), pa.array(np.maximum(*ends))], ["a", "b"])
+
+    return with_region_hubs(crowded, in_regions, components).mapInArrow(met, "a long, b long")
 
 
 def near_duplicates_job(spark: SparkSession, data_dir: str) -> DataFrame:

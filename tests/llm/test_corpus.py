@@ -61,6 +61,19 @@ def test_copies_that_link_only_through_their_original(spark):
     assert near_duplicates.near_duplicates(docs).where("kept").count() == 1
 
 
+def test_documents_meet_the_hubs_of_their_region_in_one_row(spark):
+    """Made up: two documents of a region with three hubs, one of them of the first document's own component."""
+    alike, other = bytes(24), bytes([255]) * 24
+    crowded = spark.createDataFrame([(b"r", 1, alike), (b"r", 2, alike), (b"s", 3, alike)], "region binary, id long, sketch binary")
+    hubs = [(b"r", 10, 11, alike), (b"r", 20, 21, alike), (b"r", 30, 31, other)]
+    hubs = spark.createDataFrame(hubs, "region binary, of long, hub long, hub_sketch binary")
+    components = spark.createDataFrame([(1, 10)], "id long, component long")
+    found = near_duplicates.to_region_hubs(crowded, hubs, components, 0.75)
+    assert sorted(map(tuple, found.collect())) == [(1, 21), (2, 11), (2, 21)]
+    joined = near_duplicates.with_region_hubs(crowded, hubs, components)
+    assert sorted(r.id for r in joined.collect()) == [1, 2]
+
+
 def test_repeated_passages_stay_once(spark):
     passage, own = " ".join(words(60)), [" ".join(words(12)) for _ in range(6)]
     texts = [f"{own[0]}\n{passage}\n{own[1]}", f"{passage}\n{own[2]}", f"{own[3]}\n{own[4]}\n{passage}", passage, own[5], None, ""]
