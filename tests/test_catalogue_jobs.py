@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +80,13 @@ def test_common_likes_of_very_active_users(spark):
         assert {(a, b): n for a, b, n in spark_rows(similar_movies.common_likes(likes, block))} == want
 
 
+def test_pairs_of_movies_are_counted_without_being_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(similar_movies, "TASK_PAIRS", 5)
+    likes = spark.createDataFrame([(u, m) for u in range(3) for m in range(4)], "userId long, movieId long")
+    plan = similar_movies.common_likes(likes)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(a#" in plan and not re.search(r"hashpartitioning\(\w+#\d+L?, b#", plan)
+
+
 def test_current_ratings_do_not_depend_on_parts(spark, odd, tmp_path):
     ratings = read_ratings(spark, odd)
     part = F.pmod(F.xxhash64("userId", "timestamp"), F.lit(3))
