@@ -47,12 +47,14 @@ def best_of_blocks(means: DataFrame, entries: DataFrame, first: int, last: int,
     but not for the next larger one. Block b of size s covers 2**s days from day first + b * 2**s."""
     start, end = F.col("day") - first, F.coalesce("until", F.lit(last + 1)) - first
     held = means.select("movieId", (F.col("rating_sum") / F.col("ratings")).alias("rating"), start.alias("start"), end.alias("end"))
+    # Joined before the blocks are made, so that only one row for each mean is shuffled by movie.
+    held = held.join(entries, "movieId")
     sized = held.withColumn("size", F.explode(F.sequence(F.lit(0), F.floor(F.log2(F.col("end") - F.col("start"))).cast("int"))))
     sized = sized.withColumn("start", F.expr("shiftright(start + shiftleft(1, size) - 1, size)")).withColumn("end", F.expr("shiftright(end, size)"))
     # What is left over at either end does not fit into a block of twice the size.
     ends = F.array(F.when(F.col("start") % 2 == 1, F.col("start")), F.when(F.col("end") % 2 == 1, F.col("end") - 1))
-    blocks = sized.where("start < end").select("movieId", "rating", "size", F.explode(ends).alias("block")).where("block is not null")
-    return rank_within(blocks.join(entries, "movieId"), ["genre", "size", "block"], rating_order(), "place", n).drop("place")
+    blocks = sized.where("start < end").select("rating", *ENTRY, "size", F.explode(ends).alias("block")).where("block is not null")
+    return rank_within(blocks, ["genre", "size", "block"], rating_order(), "place", n).drop("place")
 
 
 def lists_of_days(blocks: DataFrame, first: int, last: int, n: int) -> DataFrame:

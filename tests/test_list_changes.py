@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from cinerank.plans.top_movies import top_movies
 from cinerank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, read_movies, read_ratings
-from cinerank.streaming.list_changes import TOP_10_CHANGES_SQL, apply_days, create_feed, list_changes, top_movies_changes_job
+from cinerank.streaming.list_changes import (
+    MEANS_SCHEMA,
+    TOP_10_CHANGES_SQL,
+    apply_days,
+    best_of_blocks,
+    create_feed,
+    list_changes,
+    top_movies_changes_job,
+)
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -57,3 +65,12 @@ def test_small_feed_by_hand(spark, tmp_path):
         (date(1969, 12, 31), 1, "in"), (date(1970, 1, 3), 1, "out"), (date(1970, 1, 3), 2, "in"),
         (date(1970, 1, 6), 1, "in"), (date(1970, 1, 6), 2, "out"), (date(1970, 1, 7), 1, "out"), (date(1970, 1, 7), 2, "in"),
     ]
+
+
+def test_entries_join_the_means_before_these_are_cut_into_blocks(spark):
+    means = spark.createDataFrame([(1, 4.0, 1, 0, None)], MEANS_SCHEMA)
+    entries = spark.createDataFrame([("Drama", 1, "A", 2000)], "genre string, movieId long, title string, year int")
+    blocks = best_of_blocks(means, entries, 0, 6, 10)
+    assert sorted((r["size"], r.block) for r in blocks.collect()) == [(0, 6), (1, 2), (2, 0)]
+    plan = blocks._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
