@@ -6,6 +6,8 @@ import math
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -174,3 +176,18 @@ def test_keys_with_tabs_and_breaks_read_back(spark, tmp_path):
     assert sorted(spark_rows(sinks.read_keyed_text(spark, f"{tmp_path}/keyed", "genre", "title string"))) == sorted((k, t) for k, _, t, *_ in rows)
     sinks.write_grouped_text(ranked, f"{tmp_path}/grouped")
     assert sorted(r.genre for r in sinks.read_grouped_text(spark, f"{tmp_path}/grouped").collect()) == sorted(keys)
+
+
+def test_few_movies_are_scored_for_users_with_short_factors(monkeypatch):
+    # Made-up movies: the best by bias have short factors, the others long ones.
+    rng = np.random.default_rng(6)
+    factors = rng.normal(size=(20_000, recommendations.FACTORS))
+    factors[:100] /= 100
+    bias = np.where(np.arange(20_000) < 100, 1.0, 0.0)
+    table = pa.table({"movieId": np.arange(20_000), "bias": bias, "factors": list(factors)})
+    users = rng.normal(size=(64, recommendations.FACTORS)) / 100
+    rounds, partition = [], np.partition
+    monkeypatch.setattr(np, "partition", lambda *a: rounds.append(1) or partition(*a))
+    ids, _ = recommendations.Catalogue(table).best(users, (np.array([], int), np.array([], int)), 5)
+    assert (ids == np.argsort(-(users @ factors.T + bias), 1)[:, :5]).all()
+    assert len(rounds) == 1
