@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.sources.files import inferred
-from cinerank.sources.records import read_records
+from cinerank.sources.records import first_records, read_records
 
 FIELD_OPTIONS = {"escape": '"', "nullValue": "\u0000", "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
@@ -19,8 +19,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
     have them. Files may differ in every column and are still read in one pass.
     """
     records = read_records(spark, folder)
-    headers = records.groupBy("file").agg(F.min("place").alias("first"), F.min_by("record", "place").alias("header"))
-    headers = headers.withColumn("header", F.regexp_replace("header", "^\ufeff", ""))
+    headers = first_records(records).withColumn("header", F.regexp_replace("header", "^\ufeff", ""))
     width = headers.agg(F.max(F.regexp_count("header", F.lit(",")) + 1)).first()[0]
     if width is None:
         raise ValueError(f"no header in {folder}")

@@ -60,11 +60,20 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
     return records.select("file", F.struct("split", "line").alias("place"), bare).where("trim(record) != ''")
 
 
+def first_records(records: DataFrame) -> DataFrame:
+    """The header of every file: file, first (its place) and header, found once and kept as a small table."""
+    # Only numbers are compared: the smallest of texts or structs would have every task sort its lines.
+    splits = records.groupBy("file", F.col("place.split").alias("split")).agg(F.min("place.line").alias("line"))
+    firsts = F.broadcast(splits.groupBy("file").agg(F.min(F.struct("split", "line")).alias("first")))
+    found = records.join(firsts, "file").where(F.col("place") == F.col("first")).select("file", "first", F.col("record").alias("header"))
+    return records.sparkSession.createDataFrame(found.collect(), found.schema)
+
+
 def read_record_fields(spark: SparkSession, path: str, null_tokens: tuple[str, ...] = ("",), multiline: bool = True) -> DataFrame:
     """A headed CSV with every column as text. Each file's first record is its header; a field
     equal to one of ``null_tokens``, quoted or not, is NULL, as is a missing one."""
     records = read_records(spark, path, multiline)
-    firsts = records.groupBy("file").agg(F.min("place").alias("first"), F.min_by("record", "place").alias("header"))
+    firsts = first_records(records)
     header = firsts.orderBy("file").select("header").first()
     if header is None:
         raise ValueError(f"no header in {path}")

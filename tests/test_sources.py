@@ -199,3 +199,10 @@ def test_parquet_round_trips_through_csv(spark):
     assert sorted(map(tuple, back.collect()), key=str) == sorted(rows, key=str)
     again = files.csv_to_parquet(spark, csv_path, scratch() + "/again.parquet")
     assert again.count() == 3
+
+
+def test_no_task_sorts_the_lines_of_a_csv_to_find_its_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n \nid,name\n1,x\n2,y\n")
+    table = files.read_csv_text(spark, str(tmp_path))
+    assert [tuple(r) for r in table.collect()] == [("1", "x"), ("2", "y")]
+    assert "SortAggregate" not in table._jdf.queryExecution().executedPlan().toString()
