@@ -3,7 +3,8 @@
 A file is read line by line, so it can be split among tasks anywhere. Whether a line break
 ends a record depends on the quotes before it: each split counts its quotes, the counts are
 carried forward from split to split, and every line then knows whether it starts inside a
-quoted field. Only lines of records that span several are brought together again.
+quoted field. Only lines of records that span several are brought together again, and a split
+without quotes is not looked at further.
 """
 
 from __future__ import annotations
@@ -39,13 +40,17 @@ def read_records(spark: SparkSession, path: str, multiline: bool = True) -> Data
     # One row for each split of a file.
     before = Window.partitionBy("file").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
     splits = lines.groupBy("file", "split").agg(F.sum("quotes").alias("quotes"))
-    splits = splits.select("file", "split", F.coalesce(F.sum("quotes").over(before), F.lit(0)).alias("before"))
+    splits = splits.select("file", "split", "quotes", F.coalesce(F.sum("quotes").over(before), F.lit(0)).alias("before"))
+    plain = ((F.col("quotes") == 0) & (F.col("before") % 2 == 0)).alias("plain")
+    placed = lines.join(F.broadcast(splits.select("file", "split", "before", plain)), ["file", "split"])
     here = Window.partitionBy("file", "split").orderBy("line")
-    quoted = lines.join(splits, ["file", "split"]).withColumn(
+    quoted = placed.where("not plain").withColumn(
         "open", (F.col("before") + F.sum("quotes").over(here) - F.col("quotes")) % 2 == 1
     )
     closed = (F.col("open").cast("int") + F.col("quotes")) % 2 == 0
-    whole = quoted.where(~F.col("open") & closed).select("file", "split", "line", F.col("value").alias("record"))
+    whole = placed.where("plain").select("file", "split", "line", F.col("value").alias("record")).unionByName(
+        quoted.where(~F.col("open") & closed).select("file", "split", "line", F.col("value").alias("record"))
+    )
 
     # Where the remaining lines start a record; the first lines of a split may continue one from before.
     pieces = quoted.where(F.col("open") | ~closed)

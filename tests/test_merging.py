@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from cinerank.sources.merging import merge_exports
+from cinerank.sources.records import read_records
 from tests.helpers import spark_rows
 
 
@@ -25,3 +26,15 @@ def test_columns_go_by_name_and_have_one_type(spark, tmp_path):
     ], key=str)
     with pytest.raises(Exception, match="(?i)exists"):
         merge_exports(spark, str(folder), str(tmp_path / "out.parquet"))
+
+
+def test_lines_of_files_without_quotes_are_not_shuffled(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,name\n1,x\n2,y\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = read_records(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # Only the pieces of records that span lines are joined by a sort.
+    assert plan.count("SortMergeJoin") == 1
