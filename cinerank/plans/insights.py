@@ -127,20 +127,18 @@ def top_movies_by_decade_job(spark: SparkSession, data_dir: str, n: int | None =
 def user_genre_profile(movies: DataFrame, ratings: DataFrame, top: int | None = 3) -> DataFrame:
     """Each user's most rated genres: ``(userId, rank, genre, ratings, rating)``.
 
-    A user's non-NULL ratings are first reduced per movie, joined to the movie's genres
-    and summed per (user, genre) with partial aggregation; genres are ranked per user
+    Each non-NULL rating gets its movie's list of genres. Then a user's ratings are brought
+    together once, to be summed per genre and ranked; genres are ranked per user
     by rating count desc, mean desc, name asc, keeping the first ``top`` (NULL or 0: all).
     """
     limit = check_limit(top)
-    per_user_movie = (
-        ratings.where(F.col("rating").isNotNull())
-        .groupBy("userId", "movieId")
-        .agg(F.sum("rating").alias("s"), F.count("rating").alias("c"))
-    )
-    # Repeated pairs are removed before the join, so that a movie with very many ratings can be split.
-    joined = per_user_movie.join(movie_genre_pairs(movies).distinct(), "movieId")
-    per_genre = joined.groupBy("userId", "genre").agg(
-        F.sum("c").alias("ratings"), (F.sum("s") / F.sum("c")).alias("rating")
+    lists = movie_genre_pairs(movies).groupBy("movieId").agg(F.collect_set("genre").alias("genres"))
+    rated = ratings.where(F.col("rating").isNotNull()).select("userId", "movieId", "rating").join(lists, "movieId")
+    # Few users repeat within a task of the join, so sums made there would fill its memory and save little.
+    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_user = rated.select("userId", "rating", "genres").repartition(parts, "userId")
+    per_genre = by_user.select("userId", "rating", F.explode("genres").alias("genre")).groupBy("userId", "genre").agg(
+        F.count("*").alias("ratings"), F.avg("rating").alias("rating")
     )
     order = [F.col("ratings").desc(), F.col("rating").desc(), F.col("genre").asc()]
     ranked = rank_within(per_genre, ["userId"], order, "rank", limit)

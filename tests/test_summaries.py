@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
 
-from cinerank.plans import audience, charts, reconciliation
+from cinerank.plans import audience, charts, insights, reconciliation
 from cinerank.sources.tables import LINES_SCHEMA, MOVIES_SCHEMA, RATINGS_SCHEMA, read_movies, read_ratings
 from tests.conftest import data_root
 from tests.helpers import assert_same_rows, duckdb_rows, spark_rows
@@ -84,3 +85,12 @@ def test_load_reconciliation_lists_only_differences(spark):
         ("ratings", 1, 3, None, None, 5.0, 12, 1, 0),
         ("ratings", 1, 3, None, None, 4.5, 12, 0, 1),
     }
+
+
+def plan_of(table) -> str:
+    return table._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_users_ratings_are_brought_together_once(spark, smallest):
+    plan = plan_of(insights.user_genre_profile_job(spark, smallest))
+    assert len(re.findall(r"hashpartitioning\(userId", plan)) == 1
