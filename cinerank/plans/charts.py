@@ -54,7 +54,10 @@ def monthly_charts(movies: DataFrame, totals: DataFrame, n: int | None = 10, mon
     """
     latest = totals.agg(F.max("month")).first()[0]
     end = F.least(F.add_months("month", months - 1), F.lit(latest).cast("date"))
-    covering = totals.where("ratings > 0").withColumn("month", F.explode(F.sequence("month", end, F.expr("interval 1 month"))))
+    # A movie's totals are brought together before they are multiplied, and its sums are made where they
+    # are. Each of these tasks makes many rows of few, so there are more of them than usual.
+    parts = 4 * int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    covering = totals.where("ratings > 0").repartition(parts, "movieId").withColumn("month", F.explode(F.sequence("month", end, F.expr("interval 1 month"))))
     charts = ranked_charts(movies, covering, n, min_ratings)
     before = F.lag(F.struct("month", "rank")).over(Window.partitionBy(*ENTRY).orderBy("month"))
     charts = charts.withColumn("before", before)

@@ -94,3 +94,8 @@ def plan_of(table) -> str:
 def test_a_users_ratings_are_brought_together_once(spark, smallest):
     plan = plan_of(insights.user_genre_profile_job(spark, smallest))
     assert len(re.findall(r"hashpartitioning\(userId", plan)) == 1
+
+
+def test_totals_are_shuffled_before_they_are_multiplied(spark, smallest):
+    plan = plan_of(charts.monthly_charts_job(spark, smallest))
+    assert not re.search(r"hashpartitioning\(month#\d+, movieId", plan)
