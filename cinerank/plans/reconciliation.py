@@ -15,8 +15,9 @@ def load_reconciliation(movie_lines: DataFrame, rating_lines: DataFrame, movies:
     """Every distinct record with another number of lines (in_file) than of table rows (in_table).
 
     Lines that are no records, headers included, are left out. Empty text equals NULL and
-    numbers compare by value. Each side is counted before it is shuffled, so a record that
-    repeats very often does no harm; equal contents give no rows.
+    numbers compare by value; equal contents give no rows. Records are dealt out before they are
+    counted, as nearly all differ and those of one large file block could fill a task's memory.
+    Each block deals its copies of a record to another task, so one that repeats very often does no harm.
     """
     whole = movie_lines.where(movie_line_valid(strip_trailing_cr("line")))
     sides = [
@@ -35,7 +36,9 @@ def load_reconciliation(movie_lines: DataFrame, rating_lines: DataFrame, movies:
         fields = (record(table, name, kind) for name, kind in RECORD.items())
         rows = table.select(F.lit(source).alias("source"), *fields, F.lit(in_file).alias("in_file"))
         both = rows if both is None else both.unionByName(rows)
-    counted = both.groupBy("source", *RECORD).agg(
+    parts = int(both.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = both.repartition(parts, "source", *RECORD, F.spark_partition_id())
+    counted = dealt.groupBy("source", *RECORD).agg(
         F.count_if(F.col("in_file") == 1).alias("in_file"), F.count_if(F.col("in_file") == 0).alias("in_table")
     )
     return counted.where("in_file != in_table")

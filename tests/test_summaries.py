@@ -99,3 +99,8 @@ def test_a_users_ratings_are_brought_together_once(spark, smallest):
 def test_totals_are_shuffled_before_they_are_multiplied(spark, smallest):
     plan = plan_of(charts.monthly_charts_job(spark, smallest))
     assert not re.search(r"hashpartitioning\(month#\d+, movieId", plan)
+
+
+def test_records_are_dealt_out_before_they_are_counted(spark, smallest):
+    plan = plan_of(reconciliation.load_reconciliation_job(spark, smallest))
+    assert plan.index("partial_count") < plan.index("REPARTITION_BY_NUM")
