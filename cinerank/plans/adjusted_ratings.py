@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
+import uuid
 from math import sqrt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.config import fresh_folder
 from cinerank.sources.tables import read_ratings
 
 
+def counts_in_buckets(ratings: DataFrame, above: Column, path: str) -> DataFrame:
+    """Per user and movie the number of ratings, n, and ``above``, written to ``path`` in buckets
+    of users, so that joining and grouping them by user needs no shuffle."""
+    spark, name = ratings.sparkSession, f"rating_counts_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = ratings.repartition(buckets, "userId").groupBy("userId", "movieId").agg(F.count("*").alias("n"), above)
+    pairs.write.bucketBy(buckets, "userId").option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    # Only the name goes; the files of a table with a path of its own stay.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
 def adjusted_ratings(ratings: DataFrame, strength: float = 5.0, tolerance: float = 0.0005) -> DataFrame:
     """Per movie: ratings and mean (of its non-null ratings), and adjusted, its score for an average user.
 
     Every user gets a leaning and every movie an offset from the overall mean, together those
     with the least squared error, plus ``strength`` times the sum of their squares. Users are
     eliminated from the equations, and what is left for the movies is solved by conjugate
-    gradients. A step costs two joins with the counts per user and movie. It ends when the
-    remaining residual proves that no score is off by more than ``tolerance``.
+    gradients. A step costs two joins with the counts per user and movie, and only the one with
+    movies may shuffle them. It ends when the remaining residual proves that no score is off by
+    more than ``tolerance``.
     """
     if strength <= 0:
         raise ValueError(f"strength must be positive, got {strength}")
@@ -31,7 +46,7 @@ def adjusted_ratings(ratings: DataFrame, strength: float = 5.0, tolerance: float
     counted = ratings.where("rating is not null")
     mean = counted.agg(F.avg("rating")).first()[0] or 0.0
     above = F.sum(F.col("rating") - mean).alias("above")
-    pairs = written(counted.groupBy("userId", "movieId").agg(F.count("*").alias("n"), above), "pairs")
+    pairs = counts_in_buckets(counted, above, f"{folder}/pairs")
     totals = [F.sum("n").alias("n"), F.sum("above").alias("above")]
     users = written(pairs.groupBy("userId").agg(*totals), "users")
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from cinerank.plans.adjusted_ratings import adjusted_ratings
+from cinerank.plans.adjusted_ratings import adjusted_ratings, counts_in_buckets
 from cinerank.sources.tables import read_ratings
 from tests.helpers import spark_rows
 
@@ -34,3 +35,11 @@ def test_scores_match_the_exact_solution(spark, smallest, strength):
 
 def test_no_ratings_give_no_scores(spark, smallest):
     assert adjusted_ratings(read_ratings(spark, smallest).limit(0)).count() == 0
+
+
+def test_counts_are_joined_by_user_without_a_shuffle(spark, smallest, tmp_path):
+    above = F.sum("rating").alias("above")
+    counts = counts_in_buckets(read_ratings(spark, smallest), above, f"{tmp_path}/counts")
+    by_user = counts.groupBy("userId").agg(F.sum("n").alias("n"))
+    assert "Exchange" not in by_user._jdf.queryExecution().executedPlan().toString()
+    assert by_user.agg(F.sum("n")).first()[0] == read_ratings(spark, smallest).count()
