@@ -135,7 +135,8 @@ def user_genre_profile(movies: DataFrame, ratings: DataFrame, top: int | None =
     lists = movie_genre_pairs(movies).groupBy("movieId").agg(F.collect_set("genre").alias("genres"))
     rated = ratings.where(F.col("rating").isNotNull()).select("userId", "movieId", "rating").join(lists, "movieId")
     # Few users repeat within a task of the join, so sums made there would fill its memory and save little.
-    parts = int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # A user's ratings become one row for each genre, hence more tasks than usual.
+    parts = 4 * int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_user = rated.select("userId", "rating", "genres").repartition(parts, "userId")
     per_genre = by_user.select("userId", "rating", F.explode("genres").alias("genre")).groupBy("userId", "genre").agg(
         F.count("*").alias("ratings"), F.avg("rating").alias("rating")
