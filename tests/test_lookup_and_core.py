@@ -6,8 +6,10 @@ import random
 import unicodedata
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
+from cinerank.plans import ratings_core as core_module
 from cinerank.plans.ratings_core import ratings_core
 from cinerank.plans.title_lookup import title_lookup
 from cinerank.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, read_ratings
@@ -69,3 +71,21 @@ def test_core_follows_chains_and_is_stable(spark):
     assert sorted(spark_rows(core)) == sorted(block[:-1])
     assert sorted(spark_rows(ratings_core(core, 2, 2))) == sorted(block[:-1])
     assert ratings_core(core, 3, 2).count() == 0
+
+
+def test_core_is_not_stored_again_for_every_step_of_a_chain(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(core_module, "fresh_folder", lambda *_: f"{tmp_path}/core")
+    # A made-up block of 900 ratings that stay, and a chain that comes apart one user and movie at a time.
+    block = [(u, m, 4.0, u) for u in range(100, 130) for m in range(200, 230)]
+    chain = [(i, m, 3.0, 0) for i in range(8) for m in (i, i + 1)] + [(None, 200, 3.0, 0), (100, None, 3.0, 0)]
+    core = ratings_core(spark.createDataFrame(block + chain, RATINGS_SCHEMA), 2, 2)
+    assert sorted(spark_rows(core)) == sorted(block)
+    stored = sum(pq.read_metadata(f).num_rows for f in tmp_path.rglob("*.parquet") if f.is_file())
+    assert stored < 2 * len(block)
+
+
+@pytest.mark.parametrize("sent", [0, 1_000_000])
+def test_core_is_the_same_however_dropped_ids_travel(spark, sf001, monkeypatch, sent):
+    monkeypatch.setattr(core_module, "SENT_IDS", sent)
+    ratings = read_ratings(spark, sf001)
+    assert sorted(spark_rows(ratings_core(ratings, 6, 4))) == sorted(brute_core(spark_rows(ratings), 6, 4))
