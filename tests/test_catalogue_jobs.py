@@ -123,6 +123,19 @@ def test_recommendations_are_the_best_unrated_movies(spark, sf001):
     assert real.model_error <= 1.05 * real.mean_error
 
 
+def test_training_reads_stored_rows_instead_of_joining_again(spark, sf001, monkeypatch):
+    plans = []
+
+    class Watched(recommendations.ALS):
+        def fit(self, rows):
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return super().fit(rows)
+
+    monkeypatch.setattr(recommendations, "ALS", Watched)
+    assert recommendations.held_out_error(read_ratings(spark, sf001)).first().ratings > 0
+    assert len(plans) == 1 and "Exchange" not in plans[0] and "Join" not in plans[0]
+
+
 def test_no_better_movie_is_left_out(spark, monkeypatch):
     monkeypatch.setattr(recommendations, "MOVIES", 16)
     rng = random.Random(4)
